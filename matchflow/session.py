@@ -7,6 +7,7 @@ run locally (tests, scripts) set that option before building the session.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and intermediate tables."""
     base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: name a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set: name a folder every executor can reach")
+        # In local mode every task runs on this machine, so a local folder is shared.
+        base = tempfile.mkdtemp(prefix="matchflow-")
+        spark.conf.set(CHECKPOINT_CONF, base)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
