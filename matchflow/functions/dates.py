@@ -44,7 +44,7 @@ def kickoff_utc(text: Column) -> Column:
         part(8) == "Z", F.lit(0)).otherwise(
         sign * (part(10).cast("int") * 60 + part(11).cast("int")))
     offset_ok = (part(8) == "Z") | ((part(10).cast("int") <= 23) & (part(11).cast("int") <= 59))
-    shifted = F.timestampadd("MINUTE", -offset_minutes, local)
+    shifted = local - F.make_dt_interval(mins=offset_minutes)
     return F.when(valid & offset_ok, shifted)
 
 
