@@ -19,7 +19,7 @@ _TYPES: dict[str, DataType] = {
 }
 
 
-def _schema(columns: str) -> StructType:
+def schema_of(columns: str) -> StructType:
     """A StructType from ``name TYPE, ...`` using the few types declared above."""
     fields = []
     for item in re.split(r",\s*(?![^<]*>)", columns):
@@ -29,57 +29,60 @@ def _schema(columns: str) -> StructType:
 
 # The results file: one line per match.  Extra columns (such as neutral)
 # are ignored.
-RESULTS = _schema(
+RESULTS = schema_of(
     "date STRING, home_team STRING, away_team STRING, home_score INT, "
     "away_score INT, tournament STRING, city STRING, country STRING")
 
 # Landed pages of the fixtures API.
-FIXTURE_PAGES = _schema(
+FIXTURE_PAGES = schema_of(
     "page_id BIGINT, season INT, page INT, fetched_at TIMESTAMP_NTZ, body STRING")
 
 # Raw layer.
-HISTORICAL_MATCHES = _schema(
+HISTORICAL_MATCHES = schema_of(
     "date TIMESTAMP_NTZ, home_team STRING, away_team STRING, home_goals INT, "
     "away_goals INT, tournament STRING, city STRING, country STRING")
 
-LIVE_MATCHES = _schema(
+LIVE_MATCHES = schema_of(
     "fixture_id STRING, date TIMESTAMP_NTZ, home_team_id INT, away_team_id INT, "
     "home_team STRING, away_team STRING, home_goals INT, away_goals INT, "
     "status STRING, tournament STRING, updated_at TIMESTAMP_NTZ, raw_json STRING")
 
-QUARANTINE = _schema(
+QUARANTINE = schema_of(
     "fixture_id STRING, reason STRING, payload STRING, "
     "quarantined_at TIMESTAMP_NTZ, resolved BOOLEAN")
 
-AUDIT_LOG = _schema(
+AUDIT_LOG = schema_of(
     "run_at TIMESTAMP_NTZ, event STRING, quarantined INT, updated INT, retrain INT")
 
 # Staging and marts.
-STAGED_MATCHES = _schema(
+STAGED_MATCHES = schema_of(
     "fixture_id BIGINT, match_date TIMESTAMP_NTZ, home_team STRING, "
     "away_team STRING, home_goals INT, away_goals INT, outcome INT, "
     "data_source STRING")
 
-RATINGS = _schema(
+RATINGS = schema_of(
     "fixture_id BIGINT, home_elo DOUBLE, away_elo DOUBLE, elo_diff DOUBLE")
 
-FEATURES = _schema(
+FEATURES = schema_of(
     "fixture_id BIGINT, match_date TIMESTAMP_NTZ, home_team STRING, "
     "away_team STRING, home_form DOUBLE, away_form DOUBLE, "
     "home_days_rest BIGINT, away_days_rest BIGINT, elo_diff DOUBLE, "
     "outcome INT, data_source STRING")
 
 # Model runs.
-RUNS = _schema(
+RUNS = schema_of(
     "experiment STRING, run_at TIMESTAMP_NTZ, params MAP<STRING, STRING>, "
     "accuracy DOUBLE, log_loss DOUBLE, model_path STRING")
 
 # What-if inputs for scoring.
-SCENARIOS = _schema(
+SCENARIOS = schema_of(
     "scenario_id BIGINT, requested_at TIMESTAMP_NTZ, home_team STRING, "
     "away_team STRING, home_form DOUBLE, away_form DOUBLE, "
     "home_days_rest BIGINT, away_days_rest BIGINT, home_elo DOUBLE, away_elo DOUBLE")
 
+INGEST_TOTALS = schema_of(
+    "records BIGINT, accepted BIGINT, skipped BIGINT, quarantined BIGINT")
+
 # The five model inputs, in the order the model reads them.
 FEATURE_COLUMNS = ("home_form", "away_form", "home_days_rest", "away_days_rest", "elo_diff")
 
