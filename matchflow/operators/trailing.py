@@ -2,9 +2,10 @@
 
 Form, rest and rating look back a bounded number of a team's matches.  A
 window partitioned by team alone puts a hot team in one task; here each
-team's sequence is cut into chunks of ``chunk_rows`` rows and the last
-``lookback`` rows of every chunk are copied into the next chunk as read-only
-context.  A trailing frame of at most ``lookback`` rows then sees exactly
+team's sequence is cut into chunks of ``chunk_rows`` rows and every row is
+also copied, as read-only context, into the following chunks that start
+within ``lookback`` rows after it (with large chunks, only a chunk's last
+``lookback`` rows are copied, once).  A trailing frame of at most ``lookback`` rows then sees exactly
 the rows it would see over the whole sequence.
 """
 
@@ -25,12 +26,11 @@ def chunked(df: DataFrame, group_by: Sequence[str], seq: str, lookback: int,
     ``seq`` is the 1-based position within the group.  After computing the
     window columns, drop the context rows with :func:`drop_context`.
     """
-    if lookback >= chunk_rows:
-        raise ValueError("lookback must be smaller than chunk_rows")
     pos = F.col(seq) - 1
     own = F.floor(pos / F.lit(chunk_rows)).cast("bigint")
-    targets = F.when(pos % chunk_rows >= chunk_rows - lookback,
-                     F.array(own, own + 1)).otherwise(F.array(own))
+    # Every chunk starting within ``lookback`` rows after this one reads it.
+    last_reader = F.floor((pos + F.lit(lookback)) / F.lit(chunk_rows)).cast("bigint")
+    targets = F.sequence(own, last_reader)
     tagged = (df.withColumn("_own_chunk", own)
               .withColumn("_chunk", F.explode(targets))
               .withColumn("_context", F.col("_chunk") != F.col("_own_chunk"))

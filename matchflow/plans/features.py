@@ -26,7 +26,7 @@ from matchflow.functions.dates import day_gap
 from matchflow.functions.outcomes import (ELO_DIFF_DEFAULT, FORM_DEFAULT, REST_DEFAULT,
                                           points, rating, round1, score, side_result)
 from matchflow.operators.sequence import dense_sequence
-from matchflow.operators.trailing import chunked, drop_context
+from matchflow.operators.trailing import DEFAULT_CHUNK_ROWS, chunked, drop_context
 from matchflow.plans.staging import FEATURES_SINCE, HISTORY_SINCE, distinct_sides, since
 
 FORM_MATCHES = 5
@@ -69,7 +69,8 @@ def team_sequence(timeline: DataFrame, name: str = "team_seq") -> DataFrame:
 def side_features(staged: DataFrame, form_n: int = FORM_MATCHES,
                   rating_n: int = RATING_MATCHES,
                   rating_since: dt.date = HISTORY_SINCE,
-                  keep: tuple[str, ...] = MATCH_COLUMNS) -> DataFrame:
+                  keep: tuple[str, ...] = MATCH_COLUMNS,
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """One row per match between different teams and side, with the team's
     state before the match.
 
@@ -79,7 +80,7 @@ def side_features(staged: DataFrame, form_n: int = FORM_MATCHES,
     rated matches, ``rating_matches`` and ``rating`` (unrounded).
     """
     timeline = team_sequence(team_result(team_timeline(distinct_sides(staged), keep)))
-    tagged, w = chunked(timeline, ["team"], "team_seq", max(form_n, rating_n))
+    tagged, w = chunked(timeline, ["team"], "team_seq", max(form_n, rating_n), chunk_rows)
     rated_score = F.when(F.col("match_date") >= since(rating_since), F.col("score"))
     form_frame = w.rowsBetween(-form_n, -1)
     rating_frame = w.rowsBetween(-rating_n, -1)

@@ -33,7 +33,7 @@ from matchflow.functions.dates import day_gap
 from matchflow.functions.outcomes import (ELO_DIFF_DEFAULT, FORM_DEFAULT, RATING_BASE,
                                           RATING_DEFAULT, RATING_SPAN, REST_DEFAULT, round1)
 from matchflow.operators.sequence import dense_sequence
-from matchflow.operators.trailing import chunked, drop_context
+from matchflow.operators.trailing import DEFAULT_CHUNK_ROWS, chunked, drop_context
 from matchflow.plans import features as feat
 from matchflow.plans.staging import FEATURES_SINCE, HISTORY_SINCE, distinct_sides, filter_since
 
@@ -47,16 +47,16 @@ def _role_sequence(timeline: DataFrame) -> DataFrame:
                           name="role_seq")
 
 
-def form_and_rest_sides(staged: DataFrame) -> DataFrame:
+def form_and_rest_sides(staged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per match between different teams and side: literal form and rest."""
     timeline = feat.team_sequence(feat.team_result(feat.team_timeline(
         distinct_sides(staged), ("data_source",))))
-    tagged, w = chunked(timeline, ["team"], "team_seq", 1)
+    tagged, w = chunked(timeline, ["team"], "team_seq", 1, chunk_rows)
     lagged = drop_context(tagged.withColumn("prev_outcome", F.lag("outcome").over(w)))
     v = (F.when(F.col("team_seq") == 1, F.lit(0)).when(F.col("prev_outcome") == 0, F.lit(1))
          .otherwise(F.lit(3)))
     roles = _role_sequence(lagged.withColumn("v", v))
-    tagged, w = chunked(roles, ["team", "side"], "role_seq", AWAY_FORM_MATCHES)
+    tagged, w = chunked(roles, ["team", "side"], "role_seq", AWAY_FORM_MATCHES, chunk_rows)
     summed = drop_context(tagged.select(
         *tagged.columns,
         F.sum("v").over(w.rowsBetween(-HOME_FORM_MATCHES, -1)).alias("v_home_frame"),
@@ -71,16 +71,17 @@ def form_and_rest_sides(staged: DataFrame) -> DataFrame:
     return summed.withColumn("form", form).withColumn("days_rest", rest)
 
 
-def rating_sides(staged: DataFrame, start: dt.date = HISTORY_SINCE) -> DataFrame:
+def rating_sides(staged: DataFrame, start: dt.date = HISTORY_SINCE,
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per rated match between different teams and side: the literal rating."""
     rated = filter_since(distinct_sides(staged), "match_date", start)
     timeline = feat.team_sequence(feat.team_result(feat.team_timeline(rated)))
-    tagged, w = chunked(timeline, ["team"], "team_seq", RATING_FRAME)
+    tagged, w = chunked(timeline, ["team"], "team_seq", RATING_FRAME, chunk_rows)
     earlier = F.collect_list("score").over(w.rowsBetween(-RATING_FRAME, -1))
     blocks = drop_context(tagged.withColumn(
         "block", F.when(F.col("team_seq") == 1, F.array(F.lit(0.0))).otherwise(earlier)))
     roles = _role_sequence(blocks)
-    tagged, w = chunked(roles, ["team", "side"], "role_seq", RATING_FRAME)
+    tagged, w = chunked(roles, ["team", "side"], "role_seq", RATING_FRAME, chunk_rows)
     gathered = drop_context(tagged.withColumn(
         "blocks", F.collect_list("block").over(w.rowsBetween(-RATING_FRAME, -1))))
     recent = F.slice(F.reverse(F.flatten(F.col("blocks"))), 1, RATING_FRAME)
