@@ -40,8 +40,8 @@ CHANGES, QUARANTINED, AUDIT, TOTALS = ("live_changes", "quarantine_stream", "aud
 def landed_pages(spark: SparkSession, source: str, file_pattern: str | None = None,
                  max_files_per_trigger: int | None = None,
                  season: int = LIVE_SEASON) -> DataFrame:
-    """A stream of landed pages (Parquet files) of one season."""
-    reader = spark.readStream.schema(schemas.FIXTURE_PAGES)
+    """A stream of landed pages (Parquet files, in any sub-folder) of one season."""
+    reader = spark.readStream.schema(schemas.FIXTURE_PAGES).option("recursiveFileLookup", True)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
