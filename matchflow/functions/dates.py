@@ -28,22 +28,22 @@ def kickoff_utc(text: Column) -> Column:
     """UTC time without zone from ISO text with an offset; NULL if invalid.
 
     The local wall time minus the offset: '2022-11-20T19:00:00+03:00'
-    gives 2022-11-20 16:00:00.  An impossible day or hour gives NULL.
+    gives 2022-11-20 16:00:00.  An impossible day or hour gives NULL.  Once
+    the pattern matches, every part sits at a fixed position.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_WITH_OFFSET, i)
+    def num(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
     valid = text.rlike(ISO_WITH_OFFSET)
-    fraction = F.when(part(7) == "", F.lit("0")).otherwise(F.concat(F.lit("0"), part(7)))
-    seconds = part(6).cast("decimal(8,6)") + fraction.cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds)
-    sign = F.when(part(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        part(8) == "Z", F.lit(0)).otherwise(
-        sign * (part(10).cast("int") * 60 + part(11).cast("int")))
-    offset_ok = (part(8) == "Z") | ((part(10).cast("int") <= 23) & (part(11).cast("int") <= 59))
+    fraction = F.regexp_extract(text, ISO_WITH_OFFSET, 7)
+    seconds = (F.concat(F.substring(text, 18, 2), fraction)).cast("decimal(8,6)")
+    local = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2),
+                                     seconds)
+    zulu = text.endswith("Z")
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hours, minutes = num(-5, 2), num(-2, 2)
+    offset_minutes = F.when(zulu, F.lit(0)).otherwise(sign * (hours * 60 + minutes))
+    offset_ok = zulu | ((hours <= 23) & (minutes <= 59))
     shifted = local - F.make_dt_interval(mins=offset_minutes)
     return F.when(valid & offset_ok, shifted)
 

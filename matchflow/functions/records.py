@@ -30,6 +30,9 @@ FINISHED = "FT"
 # Strict JSON: older payloads written as Python dictionary text must not parse.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MAP = "map<string,string>"
+# The three members a record is read from, each as raw member texts.  Other
+# members (league, score, ...) are skipped by the parser.
+_RECORD = "struct<fixture: map<string,string>, teams: map<string,string>, goals: map<string,string>>"
 
 
 def json_map(text: Column) -> Column:
@@ -50,11 +53,12 @@ def parse_fixture_records(df: DataFrame, record: str = "record") -> DataFrame:
     'skip' or 'quarantine') and ``loadable`` (every rule passes except the
     finished-status test).
     """
+    top = F.from_json(F.col(record), _RECORD, STRICT_JSON)
     parsed = (
-        df.withColumn("_top", json_map(F.col(record)))
-        .withColumn("_fx", json_map(F.col("_top")["fixture"]))
-        .withColumn("_teams", json_map(F.col("_top")["teams"]))
-        .withColumn("_goals", json_map(F.col("_top")["goals"]))
+        df.withColumn("_top", top)
+        .withColumn("_fx", F.col("_top.fixture"))
+        .withColumn("_teams", F.col("_top.teams"))
+        .withColumn("_goals", F.col("_top.goals"))
     )
     parsed = (
         parsed.withColumn("_status", json_map(F.col("_fx")["status"]))

@@ -16,7 +16,7 @@ from matchflow.jobs import inputs
 from matchflow.jobs.staging import HISTORY_CTE
 from matchflow.operators.running import running_sum
 from matchflow.plans import ingest
-from matchflow.session import run_dir
+from matchflow.session import run_dir, stage_table
 from matchflow.sources import tables
 from matchflow.sources.fixtures import (fixture_records, flatten_fixtures as _flatten,
                                         page_record_counts, read_fixture_pages as _pages)
@@ -256,7 +256,8 @@ def run_live_update(spark: SparkSession, root: str, pages: DataFrame,
     which it returns.
     """
     tables.ensure_raw_tables(spark, root)
-    records = fixture_records(pages.filter(F.col("season") == season))
+    # Parse once: the quarantine, the upsert and the audit all read these rows.
+    records = stage_table(fixture_records(pages.filter(F.col("season") == season)), "records")
     tables.append(ingest.quarantine_rows(records, run_at), root, "quarantine")
     batch = ingest.accepted_rows(records, ingest.live_tournament(season))
     current = tables.read_snapshot(spark, root, "live_matches")

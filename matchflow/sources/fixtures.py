@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.records import parse_fixture_records
+from matchflow.operators.spread import spread
 
 WORLD_CUP_PREFIX = "FIFA World Cup "
 _PAGE_SCHEMA = "struct<response: array<string>>"
@@ -32,7 +33,7 @@ def read_fixture_pages(pages: DataFrame) -> DataFrame:
 
 def fixture_records(pages: DataFrame) -> DataFrame:
     """Records of the pages with their stored fields and ingest disposition."""
-    return parse_fixture_records(read_fixture_pages(pages))
+    return parse_fixture_records(read_fixture_pages(spread(pages)))
 
 
 def season_tournament(season_column: str) -> Column:

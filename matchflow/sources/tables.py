@@ -29,7 +29,7 @@ from matchflow import schemas
 APPEND_TABLES = ("quarantine", "audit_log", "runs")
 SNAPSHOT_TABLES = ("historical_matches", "live_matches", "mart_elo_ratings",
                    "mart_model_features")
-_VERSIONS_SCHEMA = "version BIGINT, path STRING, rows BIGINT, published_at TIMESTAMP_NTZ"
+_VERSIONS_SCHEMA = "version BIGINT, path STRING, published_at TIMESTAMP_NTZ"
 
 
 def table_dir(root: str, name: str) -> str:
@@ -56,7 +56,7 @@ def current_version(spark: SparkSession, root: str, name: str):
     versions = _versions(spark, root, name)
     if versions is None:
         return None
-    return versions.orderBy(F.desc("version")).select("version", "path", "rows").first()
+    return versions.orderBy(F.desc("version")).select("version", "path").first()
 
 
 def publish_snapshot(df: DataFrame, root: str, name: str,
@@ -74,9 +74,8 @@ def publish_snapshot(df: DataFrame, root: str, name: str,
     path = f"{table_dir(root, name)}/v{version:08d}-{uuid.uuid4().hex[:8]}"
     out.write.mode("error").parquet(path)
     written = spark.read.schema(out.schema).parquet(path)
-    rows = written.count()
     stamp = published_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    entry = spark.createDataFrame([(version, path, rows, stamp)], _VERSIONS_SCHEMA)
+    entry = spark.createDataFrame([(version, path, stamp)], _VERSIONS_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{table_dir(root, name)}/_versions")
     return written
 
