@@ -21,15 +21,17 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str],
-                how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT,
+                bounded: bool = False) -> DataFrame:
     """Join ``big`` to a lookup table, broadcasting it only if it is small.
 
     The lookup is counted first.  Under ``row_limit`` rows it is broadcast
     and ``big`` is not shuffled; above it the join falls back to a shuffled
     sort-merge join.  Keys match null-safely; the output keeps ``big``'s
-    key columns.
+    key columns.  ``bounded`` declares that the lookup is known to be small
+    (for example one row per shuffle partition), which skips the count.
     """
-    if small.count() <= row_limit:
+    if bounded or small.count() <= row_limit:
         small = F.broadcast(small)
     renamed = small.select(*[F.col(c).alias(f"_lk_{c}") if c in keys else F.col(c)
                              for c in small.columns])

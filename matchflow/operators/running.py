@@ -36,6 +36,6 @@ def running_sum(df: DataFrame, value: str, order_by: Sequence[str],
     within = Window.partitionBy("_part", *groups).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(value).over(within))
-    return join_lookup(local, offsets, ["_part", *groups]).withColumn(
+    return join_lookup(local, offsets, ["_part", *groups], bounded=not groups).withColumn(
         name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_part", "_local", "_offset")

@@ -53,7 +53,8 @@ def dense_sequence(df: DataFrame, order_by: Sequence[ColumnOrName],
     offsets = counts.select(
         "_part", *groups, "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = join_lookup(ranged, offsets, ["_part", *groups])
+    # Without groups the lookup has one row per range partition.
+    numbered = join_lookup(ranged, offsets, ["_part", *groups], bounded=not groups)
     return numbered.withColumn(
         name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     ).drop("_part", "_row", "_first", "_offset")

@@ -35,7 +35,8 @@ from matchflow.functions.outcomes import (ELO_DIFF_DEFAULT, FORM_DEFAULT, RATING
 from matchflow.operators.sequence import dense_sequence
 from matchflow.operators.trailing import DEFAULT_CHUNK_ROWS, chunked, drop_context
 from matchflow.plans import features as feat
-from matchflow.plans.staging import FEATURES_SINCE, HISTORY_SINCE, distinct_sides, filter_since
+from matchflow.plans.staging import (FEATURES_SINCE, HISTORY_SINCE, distinct_sides,
+                                     filter_since, since)
 
 FORM_FRAME = 5
 HOME_FORM_MATCHES, AWAY_FORM_MATCHES = 2, 3
@@ -47,83 +48,95 @@ def _role_sequence(timeline: DataFrame) -> DataFrame:
                           name="role_seq")
 
 
-def form_and_rest_sides(staged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per match between different teams and side: literal form and rest."""
+def literal_sides(staged: DataFrame, rating_since: dt.date = HISTORY_SINCE,
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Per match between different teams and side: literal form, rest and rating.
+
+    Matches before ``rating_since`` form a prefix of every team's sequence,
+    so a frame that skips them holds exactly the team's latest rated
+    matches; one team sequence and one role sequence serve all three
+    features.  ``rating`` is meaningful on rated matches only.
+    """
     timeline = feat.team_sequence(feat.team_result(feat.team_timeline(
         distinct_sides(staged), ("data_source",))))
-    tagged, w = chunked(timeline, ["team"], "team_seq", 1, chunk_rows)
-    lagged = drop_context(tagged.withColumn("prev_outcome", F.lag("outcome").over(w)))
+    rated = F.col("match_date") >= since(rating_since)
+    tagged, w = chunked(timeline, ["team"], "team_seq", RATING_FRAME, chunk_rows)
+    earlier = F.collect_list(F.when(rated, F.col("score"))).over(
+        w.rowsBetween(-RATING_FRAME, -1))
+    per_team = drop_context(tagged.select(
+        *tagged.columns, F.lag("outcome").over(w).alias("prev_outcome"),
+        earlier.alias("earlier_scores")))
     v = (F.when(F.col("team_seq") == 1, F.lit(0)).when(F.col("prev_outcome") == 0, F.lit(1))
          .otherwise(F.lit(3)))
-    roles = _role_sequence(lagged.withColumn("v", v))
-    tagged, w = chunked(roles, ["team", "side"], "role_seq", AWAY_FORM_MATCHES, chunk_rows)
-    summed = drop_context(tagged.select(
+    block = F.when(F.size("earlier_scores") == 0, F.array(F.lit(0.0))).otherwise(
+        F.col("earlier_scores"))
+    roles = _role_sequence(per_team.withColumn("v", v).withColumn("block", block)
+                           .drop("earlier_scores"))
+    tagged, w = chunked(roles, ["team", "side"], "role_seq", RATING_FRAME, chunk_rows)
+    per_role = drop_context(tagged.select(
         *tagged.columns,
         F.sum("v").over(w.rowsBetween(-HOME_FORM_MATCHES, -1)).alias("v_home_frame"),
         F.sum("v").over(w.rowsBetween(-AWAY_FORM_MATCHES, -1)).alias("v_away_frame"),
-        F.lag("match_date").over(w).alias("prev_role_date")))
+        F.lag("match_date").over(w).alias("prev_role_date"),
+        F.collect_list(F.when(rated, F.col("block"))).over(
+            w.rowsBetween(-RATING_FRAME, -1)).alias("blocks")))
     k = F.col("role_seq") - 1
     frame_sum = F.when(F.col("side") == 0, F.col("v_home_frame")).otherwise(F.col("v_away_frame"))
     form = F.when(k == 0, F.lit(FORM_DEFAULT)).otherwise(
         frame_sum.cast("double") / F.least(F.lit(2) * k, F.lit(FORM_FRAME)).cast("double"))
     rest = F.coalesce(day_gap(F.col("match_date"), F.col("prev_role_date")),
                       F.lit(REST_DEFAULT).cast("bigint"))
-    return summed.withColumn("form", form).withColumn("days_rest", rest)
-
-
-def rating_sides(staged: DataFrame, start: dt.date = HISTORY_SINCE,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per rated match between different teams and side: the literal rating."""
-    rated = filter_since(distinct_sides(staged), "match_date", start)
-    timeline = feat.team_sequence(feat.team_result(feat.team_timeline(rated)))
-    tagged, w = chunked(timeline, ["team"], "team_seq", RATING_FRAME, chunk_rows)
-    earlier = F.collect_list("score").over(w.rowsBetween(-RATING_FRAME, -1))
-    blocks = drop_context(tagged.withColumn(
-        "block", F.when(F.col("team_seq") == 1, F.array(F.lit(0.0))).otherwise(earlier)))
-    roles = _role_sequence(blocks)
-    tagged, w = chunked(roles, ["team", "side"], "role_seq", RATING_FRAME, chunk_rows)
-    gathered = drop_context(tagged.withColumn(
-        "blocks", F.collect_list("block").over(w.rowsBetween(-RATING_FRAME, -1))))
     recent = F.slice(F.reverse(F.flatten(F.col("blocks"))), 1, RATING_FRAME)
     mean = F.aggregate(recent, F.lit(0.0), lambda acc, x: acc + x) / F.size(recent)
-    value = F.when(F.col("role_seq") == 1, F.lit(RATING_DEFAULT)).otherwise(
+    value = F.when(F.size("blocks") == 0, F.lit(RATING_DEFAULT)).otherwise(
         F.lit(RATING_BASE) + F.lit(RATING_SPAN) * mean)
-    return gathered.withColumn("rating", value)
+    return (per_role.withColumn("form", form).withColumn("days_rest", rest)
+            .withColumn("rating", value).drop("block", "blocks"))
 
 
 def form_literal(staged: DataFrame) -> DataFrame:
     """``fixture_id, home_form, away_form`` in literal mode."""
-    folded = feat.fold_sides(form_and_rest_sides(staged), ("form",), per_match=())
+    folded = feat.fold_sides(literal_sides(staged), ("form",), per_match=())
     return folded.select("fixture_id", "home_form", "away_form")
 
 
 def rest_days_literal(staged: DataFrame) -> DataFrame:
     """``fixture_id, home_days_rest, away_days_rest`` in literal mode."""
-    folded = feat.fold_sides(form_and_rest_sides(staged), ("days_rest",), per_match=())
+    folded = feat.fold_sides(literal_sides(staged), ("days_rest",), per_match=())
     return folded.select("fixture_id", "home_days_rest", "away_days_rest")
 
 
+def ratings_from_literal_sides(sides: DataFrame, start: dt.date = HISTORY_SINCE) -> DataFrame:
+    """``fixture_id, home_rating, away_rating`` (unrounded) of rated matches."""
+    folded = feat.fold_sides(filter_since(sides, "match_date", start), ("rating",),
+                             per_match=())
+    return folded.select("fixture_id", "home_rating", "away_rating")
+
+
 def rating_literal(staged: DataFrame) -> DataFrame:
     """``fixture_id, home_rating, away_rating`` (unrounded) in literal mode."""
-    folded = feat.fold_sides(rating_sides(staged), ("rating",), per_match=())
-    return folded.select("fixture_id", "home_rating", "away_rating")
+    return ratings_from_literal_sides(literal_sides(staged))
 
 
-def match_ratings_literal(staged: DataFrame) -> DataFrame:
-    """The ratings table in literal mode, one row per rated match."""
-    r = rating_literal(staged)
+def _rounded(r: DataFrame) -> DataFrame:
     return r.select("fixture_id", round1(F.col("home_rating")).alias("home_elo"),
                     round1(F.col("away_rating")).alias("away_elo"),
                     round1(F.col("home_rating") - F.col("away_rating")).alias("elo_diff"))
 
 
+def match_ratings_literal(staged: DataFrame) -> DataFrame:
+    """The ratings table in literal mode, one row per rated match."""
+    return _rounded(rating_literal(staged))
+
+
 def match_features_literal(staged: DataFrame, start: dt.date = FEATURES_SINCE) -> DataFrame:
     """The feature table in literal mode."""
-    sides = form_and_rest_sides(staged)
-    folded = feat.fold_sides(sides, ("form", "days_rest"),
+    sides = literal_sides(staged)
+    folded = feat.fold_sides(sides, ("form", "days_rest", "rating"),
                              per_match=("match_date", "outcome", "data_source"))
-    ratings = match_ratings_literal(staged).select("fixture_id", "elo_diff")
-    joined = filter_since(folded, "match_date", start).join(ratings, "fixture_id", "left")
+    rated = F.col("match_date") >= since(HISTORY_SINCE)
+    joined = filter_since(folded, "match_date", start).withColumn(
+        "elo_diff", F.when(rated, round1(F.col("home_rating") - F.col("away_rating"))))
     return joined.select(
         "fixture_id", "match_date", "home_team", "away_team", "home_form", "away_form",
         "home_days_rest", "away_days_rest",
