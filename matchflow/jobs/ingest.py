@@ -184,10 +184,11 @@ FROM classified GROUP BY season"""
 def load_counts(spark: SparkSession, data_dir: str,
                 tournament: str = "FIFA World Cup 2022") -> DataFrame:
     """History rows the load inserts and stored live rows of one tournament."""
-    hist = inputs.history(spark, data_dir).agg(F.count(F.lit(1)).alias("history_rows"))
-    live = inputs.live(spark, data_dir).agg(
-        F.count_if(F.col("tournament") == tournament).alias("tournament_rows"))
-    return hist.crossJoin(live)
+    history_rows = inputs.history(spark, data_dir).count()
+    tournament_rows = inputs.live(spark, data_dir).filter(
+        F.col("tournament") == tournament).count()
+    return spark.createDataFrame([(history_rows, tournament_rows)],
+                                 "history_rows BIGINT, tournament_rows BIGINT")
 
 
 LOAD_COUNTS_SQL = "WITH" + HISTORY_CTE + """
@@ -353,11 +354,11 @@ def backfill(spark: SparkSession, root: str, results: DataFrame, pages: DataFram
     tables.ensure_raw_tables(spark, root)
     load_if_empty(spark, root, history_load(results))
     run_season_reload(spark, root, pages, season)
-    hist = tables.read_snapshot(spark, root, "historical_matches").agg(
-        F.count(F.lit(1)).alias("history_rows"))
-    live = tables.read_snapshot(spark, root, "live_matches").agg(
-        F.count_if(F.col("tournament") == ingest.live_tournament(season)).alias("season_rows"))
-    return hist.crossJoin(live)
+    history_rows = tables.read_snapshot(spark, root, "historical_matches").count()
+    season_rows = tables.read_snapshot(spark, root, "live_matches").filter(
+        F.col("tournament") == ingest.live_tournament(season)).count()
+    return spark.createDataFrame([(history_rows, season_rows)],
+                                 "history_rows BIGINT, season_rows BIGINT")
 
 
 def backfill_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:

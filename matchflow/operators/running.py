@@ -23,9 +23,10 @@ def running_sum(df: DataFrame, value: str, order_by: Sequence[str],
     """Add ``name``: the sum of ``value`` over rows up to and including this one."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*partition_by, *order_by]
+    keys = [*partition_by, *order_by, "_tie"]
     ranged = stage_table(
-        df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()),
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()),
         "running")
     groups = list(partition_by)
     sums = ranged.groupBy("_part", *groups).agg(F.sum(value).alias("_s"))
@@ -33,9 +34,9 @@ def running_sum(df: DataFrame, value: str, order_by: Sequence[str],
         Window.unboundedPreceding, -1)
     offsets = sums.select("_part", *groups,
                           F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part", *groups).orderBy(*order_by).rowsBetween(
+    within = Window.partitionBy("_part", *groups).orderBy(*order_by, "_tie").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(value).over(within))
     return join_lookup(local, offsets, ["_part", *groups], bounded=not groups).withColumn(
         name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_part", "_local", "_offset")
+        "_part", "_local", "_offset", "_tie")

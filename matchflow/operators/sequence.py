@@ -36,9 +36,12 @@ def dense_sequence(df: DataFrame, order_by: Sequence[ColumnOrName],
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*partition_by, *order_by]
+    # A last key that differs per row lets the range split even a run of
+    # identical rows (a group of copies) over several partitions.
+    keys = [*partition_by, *order_by, "_tie"]
     ranged = (
-        df.repartitionByRange(n, *keys)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id()
@@ -57,4 +60,4 @@ def dense_sequence(df: DataFrame, order_by: Sequence[ColumnOrName],
     numbered = join_lookup(ranged, offsets, ["_part", *groups], bounded=not groups)
     return numbered.withColumn(
         name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint")
-    ).drop("_part", "_row", "_first", "_offset")
+    ).drop("_part", "_row", "_first", "_offset", "_tie")

@@ -153,3 +153,13 @@ def test_distinct_sides_drops_self_matches(spark):
     df = spark.createDataFrame([(1, "A", "A"), (2, "A", "a"), (3, "A ", "A")],
                                "fixture_id BIGINT, home_team STRING, away_team STRING")
     assert sorted(r.fixture_id for r in staging.distinct_sides(df).collect()) == [2, 3]
+
+
+def test_dense_sequence_numbers_a_run_of_copies(spark):
+    rows = [("same", 1)] * 300 + [("other", 0), ("other", 2)]
+    df = spark.createDataFrame(rows, "v STRING, k INT")
+    got = dense_sequence(df, ["k", "v"], partitions=8).collect()
+    assert sorted(r.seq for r in got) == list(range(1, 303))
+    by_seq = {r.seq: (r.k, r.v) for r in got}
+    assert by_seq[1] == (0, "other") and by_seq[302] == (2, "other")
+    assert all(by_seq[i] == (1, "same") for i in range(2, 302))
