@@ -17,26 +17,40 @@ from matchflow.operators.joins import join_lookup
 from matchflow.session import stage_table
 
 
-def running_sum(df: DataFrame, value: str, order_by: Sequence[str],
-                partition_by: Sequence[str] = (), name: str = "running",
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over rows up to and including this one."""
+def running_sums(df: DataFrame, values: Sequence[str], order_by: Sequence[str],
+                 partition_by: Sequence[str] = (), prefix: str = "running_",
+                 partitions: int | None = None) -> DataFrame:
+    """Add ``<prefix><value>`` for each value: its sum over rows up to and
+    including this one, in ``order_by`` order within each group."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The per-row tie key also splits runs of identical rows.
     keys = [*partition_by, *order_by, "_tie"]
     ranged = stage_table(
         df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()),
         "running")
     groups = list(partition_by)
-    sums = ranged.groupBy("_part", *groups).agg(F.sum(value).alias("_s"))
+    sums = ranged.groupBy("_part", *groups).agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sums.select("_part", *groups,
-                          F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
+    offsets = sums.select("_part", *groups, *[
+        F.coalesce(F.sum(f"_s_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values])
     within = Window.partitionBy("_part", *groups).orderBy(*order_by, "_tie").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum(value).over(within))
-    return join_lookup(local, offsets, ["_part", *groups], bounded=not groups).withColumn(
-        name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_part", "_local", "_offset", "_tie")
+    local = ranged.select("*", *[F.sum(v).over(within).alias(f"_l_{v}") for v in values])
+    # Without groups the lookup has one row per range partition.
+    joined = join_lookup(local, offsets, ["_part", *groups], bounded=not groups)
+    for v in values:
+        joined = joined.withColumn(f"{prefix}{v}",
+                                   (F.col(f"_o_{v}") + F.col(f"_l_{v}")).cast("bigint"))
+    return joined.drop("_part", "_tie", *[f"_o_{v}" for v in values],
+                       *[f"_l_{v}" for v in values])
+
+
+def running_sum(df: DataFrame, value: str, order_by: Sequence[str],
+                partition_by: Sequence[str] = (), name: str = "running",
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over rows up to and including this one."""
+    out = running_sums(df, [value], order_by, partition_by, "_running_", partitions)
+    return out.withColumnRenamed(f"_running_{value}", name)

@@ -11,7 +11,8 @@ import pytest
 
 from tests.compare import assert_same, duck
 
-MODULES = ("staging", "features", "explore", "ingest", "literal", "layers", "streaming")
+MODULES = ("staging", "features", "explore", "ingest", "literal", "layers", "streaming",
+           "insights")
 
 
 def _cases():
