@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.jobs import inputs
-from matchflow.jobs.features import SIDES_CTE, match_features
+from matchflow.jobs.features import SIDES_CTE, feature_table, match_features
 from matchflow.plans import explore, scoring
+from matchflow.session import stage_table
 
 
 
@@ -34,7 +35,7 @@ predicted AS (
 
 def chronological_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with ``seq`` in time order, as training loads it."""
-    return explore.chronological(match_features(spark, data_dir))
+    return explore.chronological(feature_table(spark, data_dir))
 
 
 CHRONOLOGICAL_FEATURES_SQL = "WITH" + RECENT_CTE + """
@@ -61,7 +62,8 @@ FROM recent ORDER BY match_date DESC, fixture_id DESC LIMIT 50"""
 
 def team_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct team names of the newest slice."""
-    return explore.team_list(explore.latest_matches(match_features(spark, data_dir)))
+    recent = stage_table(explore.latest_matches(match_features(spark, data_dir)), "recent")
+    return explore.team_list(recent)
 
 
 TEAM_LIST_SQL = "WITH" + RECENT_CTE + """,
@@ -82,7 +84,7 @@ FROM recent"""
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 equal-width bins of home form and strength difference over the newest slice."""
-    recent = explore.latest_matches(match_features(spark, data_dir))
+    recent = stage_table(explore.latest_matches(match_features(spark, data_dir)), "recent")
     return explore.histogram(recent, "home_form").unionByName(
         explore.histogram(recent, "elo_diff"))
 
@@ -145,7 +147,8 @@ FROM features"""
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test rows by time: the oldest 80% train."""
-    return scoring.time_split(match_features(spark, data_dir)).select("fixture_id", "seq", "split")
+    return scoring.time_split(feature_table(spark, data_dir)).select(
+        "fixture_id", "seq", "split")
 
 
 TIME_SPLIT_SQL = "WITH" + RECENT_CTE + "\nSELECT fixture_id, seq, split FROM split"
@@ -164,7 +167,7 @@ SELECT fixture_id, prediction, p_draw, p_home, p_away FROM predicted"""
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and log loss of rule-based probabilities on the time-split test rows."""
-    split = scoring.time_split(match_features(spark, data_dir))
+    split = scoring.time_split(feature_table(spark, data_dir))
     test = scoring.rating_gap_probabilities(split.filter(F.col("split") == "test"))
     return scoring.holdout_metrics(test, digits=6)
 
@@ -180,7 +183,8 @@ FROM predicted WHERE split = 'test'"""
 
 def class_prior_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The no-skill baseline: train class shares as probabilities on the test rows."""
-    return scoring.class_prior_baseline(scoring.time_split(match_features(spark, data_dir)))
+    split = stage_table(scoring.time_split(feature_table(spark, data_dir)), "split")
+    return scoring.class_prior_baseline(split)
 
 
 CLASS_PRIOR_BASELINE_SQL = "WITH" + RECENT_CTE + """,

@@ -12,6 +12,7 @@ from matchflow.operators.latest import latest_per_key
 from matchflow.operators.trailing import chunked, drop_context
 from matchflow.plans import features as feat
 from matchflow.plans.staging import HISTORY_SINCE, distinct_sides, filter_since, since
+from matchflow.session import stage_table
 
 # DuckDB: the timeline of matches between different teams, with each
 # team's state before every match (the brute-force statement of the
@@ -189,6 +190,12 @@ def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 MATCH_FEATURES_SQL = "WITH" + SIDES_CTE + "\nSELECT * FROM features"
 
 
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature mart written once to the shared folder, for jobs that read
+    it more than once (numbering samples its input before shuffling it)."""
+    return stage_table(match_features(spark, data_dir), "features")
+
+
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feature values took their cold-start default."""
     folded = feat.fold_sides(_sides(spark, data_dir), ("team_seq",))

@@ -17,18 +17,21 @@ from matchflow.operators.joins import join_lookup
 from matchflow.session import stage_table
 
 
+def _count(partitions: int | None) -> tuple[int, ...]:
+    # Without an explicit count, adaptive execution sizes the range partitions.
+    return (partitions,) if partitions else ()
+
+
 def running_sums(df: DataFrame, values: Sequence[str], order_by: Sequence[str],
                  partition_by: Sequence[str] = (), prefix: str = "running_",
                  partitions: int | None = None) -> DataFrame:
     """Add ``<prefix><value>`` for each value: its sum over rows up to and
     including this one, in ``order_by`` order within each group."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The per-row tie key also splits runs of identical rows.
     keys = [*partition_by, *order_by, "_tie"]
     ranged = stage_table(
         df.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()),
+        .repartitionByRange(*_count(partitions), *keys).withColumn("_part", F.spark_partition_id()),
         "running")
     groups = list(partition_by)
     sums = ranged.groupBy("_part", *groups).agg(*[F.sum(v).alias(f"_s_{v}") for v in values])

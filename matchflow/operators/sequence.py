@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 from matchflow.operators.joins import join_lookup
 from matchflow.session import stage_table
 
+
+def _count(partitions: int | None) -> tuple[int, ...]:
+    # Without an explicit count, adaptive execution sizes the range partitions.
+    return (partitions,) if partitions else ()
+
 ColumnOrName = Column | str
 
 
@@ -34,14 +39,12 @@ def dense_sequence(df: DataFrame, order_by: Sequence[ColumnOrName],
     Rows equal in every key take consecutive numbers in any order.  Group
     keys compare null-safely.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A last key that differs per row lets the range split even a run of
     # identical rows (a group of copies) over several partitions.
     keys = [*partition_by, *order_by, "_tie"]
     ranged = (
         df.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(n, *keys)
+        .repartitionByRange(*_count(partitions), *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id()

@@ -69,7 +69,7 @@ def holdout_metrics(scored: DataFrame, digits: int | None = None) -> DataFrame:
 def time_split(features: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add ``seq`` (oldest first) and ``split``: the first floor(fraction n) train."""
     numbered = dense_sequence(features, ["match_date", "fixture_id"], name="seq")
-    n = features.count()
+    n = numbered.count()
     cut = int(fraction * n)
     return numbered.withColumn(
         "split", F.when(F.col("seq") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test")))
