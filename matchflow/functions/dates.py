@@ -6,6 +6,8 @@ depends on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def parse_day(text: Column) -> Column:
 
     'TBD', '2019-02-30', '12/06/2004' and '2006-6-9' all give NULL.
     """
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
+    return F.try_to_date(text, "yyyy-MM-dd").cast("timestamp_ntz")
 
 
 def kickoff_utc(text: Column) -> Column:
@@ -48,6 +50,13 @@ def kickoff_utc(text: Column) -> Column:
     return F.when(valid & offset_ok, shifted)
 
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal, independent of the session and process time zones."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_gap(later: Column, earlier: Column) -> Column:
     """Calendar days from ``earlier``'s day to ``later``'s day, as BIGINT."""
     return F.datediff(F.to_date(later), F.to_date(earlier)).cast("bigint")

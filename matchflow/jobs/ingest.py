@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.functions.dates import ntz
 from matchflow.jobs import inputs
 from matchflow.jobs.staging import HISTORY_CTE
 from matchflow.operators.running import running_sum
@@ -266,7 +267,7 @@ def run_live_update(spark: SparkSession, root: str, pages: DataFrame,
     audit = ingest.live_audit(records, run_at)
     tables.append(audit, root, "audit_log")
     return tables.read_appended(spark, root, "audit_log").filter(
-        (F.col("run_at") == F.lit(run_at).cast("timestamp_ntz"))
+        (F.col("run_at") == ntz(run_at))
         & (F.col("event") == ingest.LIVE_EVENT))
 
 
@@ -392,7 +393,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str,
     quarantine = inputs.quarantined(spark, data_dir)
     classes = ingest.replay_classes(quarantine)
     accepted = classes.filter(F.col("replay_class") == "accept").select(
-        "*", F.lit(run_at).cast("timestamp_ntz").alias("fetched_at"),
+        "*", ntz(run_at).alias("fetched_at"),
         F.lit(None).cast("bigint").alias("page_id"), F.lit(0).alias("position"))
     batch = ingest.accepted_rows(accepted, ingest.live_tournament(LIVE_SEASON))
     current = tables.read_snapshot(spark, root, "live_matches")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow import schemas
+from matchflow.functions.dates import ntz
 from matchflow.functions.records import ACCEPT, QUARANTINE, SKIP, json_map, parse_fixture_records
 from matchflow.operators.latest import latest_per_key
 from matchflow.sources.fixtures import WORLD_CUP_PREFIX
@@ -23,7 +24,7 @@ LIVE_EVENT, TRAIN_EVENT = "live_update", "model_train"
 
 
 def ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def accepted_rows(records: DataFrame, tournament: str | Column,

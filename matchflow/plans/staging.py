@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.functions.dates import ntz
 from matchflow.functions.outcomes import outcome_code
 from matchflow.operators.sequence import dense_sequence
 
@@ -24,7 +25,7 @@ HISTORICAL, LIVE = "historical", "live_2022"
 
 def since(day: dt.date) -> Column:
     """Midnight of ``day`` as a TIMESTAMP_NTZ literal."""
-    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+    return ntz(day)
 
 
 def filter_finished(live: DataFrame, statuses=FINISHED_STATUSES) -> DataFrame:

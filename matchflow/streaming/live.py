@@ -27,6 +27,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from matchflow import schemas
+from matchflow.functions.dates import ntz
 from matchflow.functions.records import ACCEPT, QUARANTINE, SKIP
 from matchflow.plans import ingest
 from matchflow.sources.fixtures import fixture_records
@@ -64,8 +65,7 @@ def _write_batch(root: str, season: int):
                 F.count_if(F.col("disposition") == QUARANTINE).cast("int").alias("quarantined"),
                 F.count_if(F.col("disposition") == ACCEPT).cast("int").alias("updated"))
             audit = counts.select(
-                F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-                .cast("timestamp_ntz").alias("run_at"),
+                ntz(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("run_at"),
                 F.lit(ingest.LIVE_EVENT).alias("event"), "quarantined", "updated",
                 F.lit(1).alias("retrain"))
             audit.write.mode("overwrite").parquet(f"{table_dir(root, AUDIT)}/batch={batch_id}")
