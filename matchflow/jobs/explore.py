@@ -242,3 +242,14 @@ WITH f AS (
   FROM scenarios
 )
 SELECT scenario_id, len(bad_fields) = 0 AS valid, bad_fields FROM f"""
+
+
+def dashboard_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction view's texts for the newest 1,000 matches (rule-based probabilities)."""
+    recent = explore.latest_matches(match_features(spark, data_dir))
+    return scoring.display_texts(scoring.rating_gap_probabilities(recent))
+
+
+def dataset_stats_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring tiles of the newest slice, formatted as the dashboard shows them."""
+    return explore.dataset_stats_text(explore.latest_matches(match_features(spark, data_dir)))

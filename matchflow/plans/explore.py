@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchflow.functions.display import thousands
 from matchflow.operators.sequence import dense_sequence
 
 NEWEST_SLICE = 1000
@@ -60,6 +61,15 @@ def dataset_stats(recent: DataFrame) -> DataFrame:
         F.round(F.avg("elo_diff"), 1).alias("avg_elo_diff"))
 
 
+def dataset_stats_text(recent: DataFrame) -> DataFrame:
+    """The monitoring tiles as text: '1,000', '2022-12-18', '134.2'."""
+    stats = dataset_stats(recent)
+    return stats.select(
+        thousands(F.col("total_matches")).alias("total_matches"),
+        F.col("latest_match"),
+        F.format_string("%.1f", F.col("avg_elo_diff")).alias("avg_elo_diff"))
+
+
 def histogram(df: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins from min to max; the maximum falls in the last bin.
 

@@ -121,21 +121,37 @@ def fold_sides(sides: DataFrame, per_side: tuple[str, ...],
     return folded.withColumn("fixture_id", checked).drop("_rows")
 
 
+def impute_features(df: DataFrame) -> DataFrame:
+    """Cold-start defaults: form 1.5, rest 7 days, strength difference 0."""
+    return (df.withColumn("home_form", F.coalesce("home_form", F.lit(FORM_DEFAULT)))
+            .withColumn("away_form", F.coalesce("away_form", F.lit(FORM_DEFAULT)))
+            .withColumn("home_days_rest",
+                        F.coalesce("home_days_rest", F.lit(REST_DEFAULT).cast("bigint")))
+            .withColumn("away_days_rest",
+                        F.coalesce("away_days_rest", F.lit(REST_DEFAULT).cast("bigint")))
+            .withColumn("elo_diff", F.coalesce("elo_diff", F.lit(ELO_DIFF_DEFAULT))))
+
+
+def attach_ratings(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add ``elo_diff`` from a published ratings table (NULL where it has no row).
+
+    For jobs that read the ratings mart; building both marts together uses
+    :func:`features_from_sides`, which needs no join.
+    """
+    return candidates.join(ratings.select("fixture_id", "elo_diff"), "fixture_id", "left")
+
+
 def features_from_sides(sides: DataFrame, start: dt.date = FEATURES_SINCE,
                         rating_since: dt.date = HISTORY_SINCE) -> DataFrame:
     """The feature table from side rows: one row per match from ``start`` on."""
     folded = fold_sides(sides, ("form", "days_rest", "rating"))
     folded = folded.filter(F.col("match_date") >= since(start))
     rated = F.col("match_date") >= since(rating_since)
-    elo_diff = F.when(rated, round1(F.col("home_rating") - F.col("away_rating")))
-    return folded.select(
-        "fixture_id", "match_date", "home_team", "away_team",
-        F.coalesce("home_form", F.lit(FORM_DEFAULT)).alias("home_form"),
-        F.coalesce("away_form", F.lit(FORM_DEFAULT)).alias("away_form"),
-        F.coalesce("home_days_rest", F.lit(REST_DEFAULT).cast("bigint")).alias("home_days_rest"),
-        F.coalesce("away_days_rest", F.lit(REST_DEFAULT).cast("bigint")).alias("away_days_rest"),
-        F.coalesce(elo_diff, F.lit(ELO_DIFF_DEFAULT)).alias("elo_diff"),
-        "outcome", "data_source")
+    with_diff = folded.withColumn(
+        "elo_diff", F.when(rated, round1(F.col("home_rating") - F.col("away_rating"))))
+    return impute_features(with_diff).select(
+        "fixture_id", "match_date", "home_team", "away_team", "home_form", "away_form",
+        "home_days_rest", "away_days_rest", "elo_diff", "outcome", "data_source")
 
 
 def ratings_from_sides(sides: DataFrame, start: dt.date = HISTORY_SINCE) -> DataFrame:

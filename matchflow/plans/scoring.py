@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.functions.display import percent_text, signed_whole
 from matchflow.operators.sequence import dense_sequence
 
 PROBABILITY_COLUMNS = ("p_draw", "p_home", "p_away")
@@ -121,3 +122,22 @@ def scenario_validation(scenarios: DataFrame) -> DataFrame:
     bad = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return scenarios.select("scenario_id", (F.size(bad) == 0).alias("valid"),
                             bad.alias("bad_fields"))
+
+
+def display_texts(scored: DataFrame) -> DataFrame:
+    """The prediction view's texts for each scored match.
+
+    ``elo_text`` ('ELO Difference: +300 -> Home team favored'), the three
+    outcome labels and their percentages as text.
+    """
+    favoured = F.when(F.col("elo_diff") > 0, F.lit("Home")).otherwise(F.lit("Away"))
+    return scored.select(
+        "fixture_id",
+        F.concat(F.lit("ELO Difference: "), signed_whole(F.col("elo_diff")), F.lit(" -> "),
+                 favoured, F.lit(" team favored")).alias("elo_text"),
+        F.concat(F.col("home_team"), F.lit(" Win")).alias("home_label"),
+        percent_text(F.col("p_home")).alias("home_percent"),
+        F.lit("Draw").alias("draw_label"),
+        percent_text(F.col("p_draw")).alias("draw_percent"),
+        F.concat(F.col("away_team"), F.lit(" Win")).alias("away_label"),
+        percent_text(F.col("p_away")).alias("away_percent"))

@@ -8,9 +8,10 @@ every record takes its page's ``fetched_at`` as its time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow import schemas
 from matchflow.functions.records import parse_fixture_records
 from matchflow.operators.spread import spread
 
@@ -18,6 +19,12 @@ WORLD_CUP_PREFIX = "FIFA World Cup "
 _PAGE_SCHEMA = "struct<response: array<string>>"
 
 
+def read_landed_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed pages from files: Parquet, or JSON lines with the same fields."""
+    reader = spark.read.schema(schemas.FIXTURE_PAGES)
+    return reader.json(path) if fmt == "json" else reader.parquet(path)
+
+
 def read_fixture_pages(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``response`` array.
 
