@@ -234,7 +234,8 @@ upserted AS (
 
 
 def _live_batch(spark: SparkSession, data_dir: str):
-    records = _records(spark, data_dir, LIVE_SEASON)
+    # Parsed once: the upsert reads the batch twice (its ids, then its rows).
+    records = stage_table(_records(spark, data_dir, LIVE_SEASON), "records")
     return records, ingest.accepted_rows(records, ingest.live_tournament(LIVE_SEASON))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchflow import schemas
 from matchflow.functions.dates import ntz
 from matchflow.functions.records import ACCEPT, QUARANTINE, SKIP, json_map, parse_fixture_records
+from matchflow.operators.joins import BROADCAST_ROW_LIMIT
 from matchflow.operators.latest import latest_per_key
 from matchflow.sources.fixtures import WORLD_CUP_PREFIX
 
@@ -60,15 +61,23 @@ def upsert_matches(current: DataFrame, batch: DataFrame) -> DataFrame:
 
     Order: ``updated_at``, then batch over stored on a tie, then page and
     position within the batch.  New ids are added and other rows kept.
+
+    Only stored rows whose id occurs in the batch can change, so the others
+    skip the shuffle: an anti-join against the batch's ids (broadcast when
+    they are few) passes them straight through.
     """
     live_cols = [f.name for f in schemas.LIVE_MATCHES.fields]
-    stored = current.select(*live_cols, F.lit(0).alias("_src"),
-                            F.lit(None).cast("bigint").alias("page_id"),
-                            F.lit(None).cast("int").alias("position"))
+    keys = batch.select("fixture_id").distinct()
+    if keys.count() <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(keys)
+    untouched = current.join(keys, "fixture_id", "left_anti").select(*live_cols)
+    touched = current.join(keys, "fixture_id", "left_semi").select(
+        *live_cols, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("page_id"),
+        F.lit(None).cast("int").alias("position"))
     incoming = batch.select(*live_cols, F.lit(1).alias("_src"), "page_id", "position")
-    merged = latest_per_key(stored.unionByName(incoming), ["fixture_id"],
+    merged = latest_per_key(touched.unionByName(incoming), ["fixture_id"],
                             ["updated_at", "_src", "page_id", "position"])
-    return merged.select(*live_cols)
+    return untouched.unionByName(merged.select(*live_cols))
 
 
 def replace_tournament(current: DataFrame, batch: DataFrame, tournament: str) -> DataFrame:
