@@ -146,3 +146,13 @@ def test_upcoming_fixtures_use_the_state_at_kickoff(spark, small_dir, con, train
     assert got.keys() == want.keys() and got
     for k, w in want.items():
         assert got[k] == pytest.approx(w, abs=1e-9), k
+
+
+def test_model_drift_by_year_adds_up(spark, small_dir, trained):
+    years = model.model_drift_by_year(spark, small_dir).collect()
+    overall = model.train_and_evaluate(spark, small_dir).first()
+    assert sum(y.rows for y in years) == overall.test_rows
+    weighted = sum(y.rows * y.accuracy for y in years) / overall.test_rows
+    assert weighted == pytest.approx(overall.accuracy, abs=1e-12)
+    loss = sum(y.rows * y.log_loss for y in years) / overall.test_rows
+    assert loss == pytest.approx(overall.log_loss, abs=1e-9)
