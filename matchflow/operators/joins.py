@@ -11,15 +11,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    """A join condition that matches NULL keys to NULL keys."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str],
                 how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT,
                 bounded: bool = False) -> DataFrame:
