@@ -156,3 +156,21 @@ def test_model_drift_by_year_adds_up(spark, small_dir, trained):
     assert weighted == pytest.approx(overall.accuracy, abs=1e-12)
     loss = sum(y.rows * y.log_loss for y in years) / overall.test_rows
     assert loss == pytest.approx(overall.log_loss, abs=1e-9)
+
+
+def test_every_layer_reads_back_with_its_schema(spark, small_dir):
+    from matchflow import schemas
+    from matchflow.jobs import inputs
+    from matchflow.session import run_dir
+    from matchflow.sources import tables
+
+    root = run_dir(spark, "test-layers")
+    tables.ensure_raw_tables(spark, root)
+    layers.build_layers(spark, root, inputs.staged(spark, small_dir))
+    for name in ("stg_matches", "mart_elo_ratings", "mart_model_features", "quarantine",
+                 "audit_log", "historical_matches", "live_matches"):
+        df = tables.read_layer(spark, root, name)
+        assert [(f.name, f.dataType) for f in df.schema] == \
+            [(f.name, f.dataType) for f in schemas.LAYERS[name]], name
+    assert tables.read_layer(spark, root, "stg_matches").count() > 0
+    assert tables.read_layer(spark, root, "audit_log").count() == 0
