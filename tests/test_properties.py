@@ -163,3 +163,23 @@ def test_dense_sequence_numbers_a_run_of_copies(spark):
     by_seq = {r.seq: (r.k, r.v) for r in got}
     assert by_seq[1] == (0, "other") and by_seq[302] == (2, "other")
     assert all(by_seq[i] == (1, "same") for i in range(2, 302))
+
+
+@SETTINGS
+@given(seed=st.integers(0, 10_000), chunk=st.sampled_from([1, 2, 5]))
+def test_literal_windows_in_small_chunks_match_whole_sequences(spark, seed, chunk):
+    from matchflow.plans import literal
+
+    rows = _matches(seed, 70)
+    staged = spark.createDataFrame(rows, "fixture_id BIGINT, match_date TIMESTAMP_NTZ, "
+                                         "home_team STRING, away_team STRING, home_goals INT, "
+                                         "away_goals INT, outcome INT, data_source STRING")
+
+    def values(chunk_rows):
+        return {(r.fixture_id, r.side): (r.form, r.days_rest, r.rating)
+                for r in literal.literal_sides(staged, chunk_rows=chunk_rows).collect()}
+
+    whole, split = values(1_000_000), values(chunk)
+    assert whole.keys() == split.keys()
+    for k, w in whole.items():
+        assert all(_close(a, b) for a, b in zip(split[k], w)), (k, split[k], w)
