@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
                "string": pa.string(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64()),
-               "array<string>": pa.list_(pa.string())}
+               "array<bigint>": pa.list_(pa.int64()),
+               "array<binary>": pa.list_(pa.binary())}
 
 # Stands for a missing id wherever ids are ordered: it sorts before all others.
 NO_ID = -(2**63)
@@ -36,7 +37,7 @@ def remainder(id_col: str, modulus: int) -> Column:
 
 def map_texts(df: DataFrame, text: str, added: dict[str, str],
               start: Callable[[], Callable[[list[bytes | None]], Sequence[Sequence]]],
-              keep_text: bool = False, slice_bytes: int = 16 << 20) -> DataFrame:
+              keep_text: bool = False, slice_bytes: int = 4 << 20) -> DataFrame:
     """``df`` with columns computed from the UTF-8 bytes of ``text``, batch by batch.
 
     ``start`` runs once per task and returns the function that turns a list
