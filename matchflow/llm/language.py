@@ -9,7 +9,7 @@ all its windows.  Training and scoring use numpy only.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.llm.batches import map_texts
@@ -121,17 +121,17 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     Rows without a language or text don't count.
     """
-    from pyspark.sql import Window
-
     known = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("_text"))
     share = known.groupBy("lang").count().collect()
+    if not share:
+        return train([], [])
     # A random cut keeps about twice the wanted number before the exact choice.
     cuts = F.create_map(*[x for r in share for x in (
-        F.lit(r["lang"]), F.lit(min(1.0, (2 * per_language + 50) / r["count"])))]) if share else F.create_map()
+        F.lit(r["lang"]), F.lit(min(1.0, (2 * per_language + 50) / r["count"])))])
     close = known.filter(F.pmod("mark", F.lit(1_000_003)) < cuts[F.col("lang")] * 1_000_003)
     order = Window.partitionBy("lang").orderBy("mark", "_text")
-    rows = close.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).collect() if share else []
+    rows = close.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).collect()
     rows.sort(key=lambda r: (r.lang, r.mark, r._text))
     return train([r._text.encode() for r in rows], [r.lang for r in rows])
 

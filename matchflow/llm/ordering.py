@@ -20,7 +20,7 @@ def in_id_order(df: DataFrame, id_col: str, ties: tuple[str, ...] = (), follower
     number = F.col(id_col).cast("double")
     ids = df.select(number.alias("_number")).filter("_number is not null")
     cuts = ids.approxQuantile("_number", [i / count for i in range(1, count)], 1 / (8 * count))
-    edges = [-float("inf"), *sorted({*cuts}), float("inf")]
+    edges = [-float("inf"), *sorted({*cuts} or {0.0}), float("inf")]
     keyed = Bucketizer(splits=edges, inputCol="_number", outputCol="_range", handleInvalid="keep").transform(
         df.withColumn("_number", number)).drop("_number").withColumn(
         "_range", F.when(F.col(id_col).isNull(), 0).otherwise(F.col("_range").cast("int")))
