@@ -34,6 +34,10 @@ class DomainModel:
         self.domains = domains
         self.weights = {"w": np.zeros((BUCKETS + SHAPES + 1, len(domains)), np.float32)}
         self.centre, self.scale = np.zeros(SHAPES), np.ones(SHAPES)
+        self.prior = np.zeros(len(domains), np.float32)
+
+    def probabilities(self, rows: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        return softmax(self.inputs(rows, shapes) @ self.weights["w"] + self.prior)
 
     def train(self, rows: np.ndarray, shapes: np.ndarray, labels: np.ndarray, steps: int = 300) -> None:
         self.centre, self.scale = shapes.mean(0), shapes.std(0) + 1e-6
@@ -91,7 +95,12 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], id_col:
     if rows:
         rows.sort(key=lambda r: (r._id, r._text or ""))
         words, shapes, _ = Reader().read([(r._text or "").encode() for r in rows])
-        model.train(words, shapes, np.array([domains.index(r._domain) for r in rows]))
+        numbers = np.array([domains.index(r._domain) for r in rows])
+        model.train(words, shapes, numbers)
+        # The sample evens the domains out; their shares among all labels put that right.
+        found = {r._domain: r["count"] for r in known.groupBy("_domain").count().collect()}
+        all_, used = np.array([found.get(d, 0) for d in domains]), np.bincount(numbers, minlength=len(domains))
+        model.prior = np.log((all_ / all_.sum() + 1e-6) / (used / used.sum() + 1e-6)).astype(np.float32)
     return model
 
 
@@ -105,7 +114,7 @@ def add_memberships(docs: DataFrame, model: DomainModel, text_col: str, tokens:
             out, counts = [], []
             for at in range(0, len(texts), 256):
                 words, shapes, n = reader.read(texts[at:at + 256])
-                out += list(softmax(model.inputs(words, shapes) @ model.weights["w"]).astype(float))
+                out += list(model.probabilities(words, shapes).astype(float))
                 counts.append(n)
             return np.concatenate(counts), out
         return rows

@@ -19,8 +19,8 @@ from matchflow.llm.rans import FrequencyTable, decode, encode
 from matchflow.llm.subwords import SubwordEncoder
 from matchflow.session import run_dir
 
-BLOCK_IDS = 1 << 20
-SLICE_CHARS = 2_000_000
+BLOCK_IDS = 1 << 19
+SLICE_CHARS = 1_000_000
 GROUP = "range int, block int, docs array<bigint>, sizes array<bigint>, n_ids bigint, ids binary"
 
 
