@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # An ISO-8601 local date-time followed by a UTC offset, as the fixtures
 # API writes kickoff times: 2022-11-20T19:00:00+03:00 (or a trailing Z).
 ISO_WITH_OFFSET = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(\.\d{1,6})?)?"
     r"(Z|([+-])(\d{2}):(\d{2}))$")
 
 
@@ -30,22 +30,22 @@ def kickoff_utc(text: Column) -> Column:
     """UTC time without zone from ISO text with an offset; NULL if invalid.
 
     The local wall time minus the offset: '2022-11-20T19:00:00+03:00'
-    gives 2022-11-20 16:00:00.  An impossible day or hour gives NULL.  Once
-    the pattern matches, every part sits at a fixed position.
+    gives 2022-11-20 16:00:00.  Seconds may be left out.  An impossible day
+    or hour gives NULL, as does an offset over 18 hours.
     """
     def num(pos: int, length: int) -> Column:
         return F.substring(text, pos, length).cast("int")
 
     valid = text.rlike(ISO_WITH_OFFSET)
-    fraction = F.regexp_extract(text, ISO_WITH_OFFSET, 7)
-    seconds = (F.concat(F.substring(text, 18, 2), fraction)).cast("decimal(8,6)")
+    seconds = F.concat(F.lit("0"), F.regexp_extract(text, ISO_WITH_OFFSET, 6),
+                       F.regexp_extract(text, ISO_WITH_OFFSET, 7)).cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2),
                                      seconds)
     zulu = text.endswith("Z")
     sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours, minutes = num(-5, 2), num(-2, 2)
+    hours, minutes = (F.substring(text, at, 2).try_cast("int") for at in (-5, -2))
     offset_minutes = F.when(zulu, F.lit(0)).otherwise(sign * (hours * 60 + minutes))
-    offset_ok = zulu | ((hours <= 23) & (minutes <= 59))
+    offset_ok = zulu | ((minutes <= 59) & (hours * 60 + minutes <= 18 * 60))
     shifted = local - F.make_dt_interval(mins=offset_minutes)
     return F.when(valid & offset_ok, shifted)
 

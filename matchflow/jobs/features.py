@@ -11,8 +11,10 @@ from matchflow.jobs.staging import STAGED_CTE
 from matchflow.operators.latest import latest_per_key
 from matchflow.operators.trailing import chunked, drop_context
 from matchflow.plans import features as feat
+from matchflow.plans import literal
 from matchflow.plans.staging import HISTORY_SINCE, distinct_sides, filter_since, since
-from matchflow.session import stage_table
+from matchflow.session import run_dir
+from matchflow.sources import tables
 
 # DuckDB: the timeline of matches between different teams, with each
 # team's state before every match (the brute-force statement of the
@@ -171,9 +173,11 @@ SELECT fixture_id, home_team, away_team, home_rating, away_rating,
 FROM folded WHERE match_date >= TIMESTAMP '1990-01-01'"""
 
 
-def match_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings mart: rounded home and away ratings and their difference."""
-    return feat.ratings_from_sides(_sides(spark, data_dir))
+def match_ratings(spark: SparkSession, data_dir: str, mode: str = "intended") -> DataFrame:
+    """The ratings mart, rebuilt and read back: rounded home and away ratings and their difference."""
+    ratings = (feat.ratings_from_sides(_sides(spark, data_dir)) if mode == "intended"
+               else literal.match_ratings_literal(inputs.staged(spark, data_dir)))
+    return tables.materialize(ratings, run_dir(spark, "warehouse"), "mart_elo_ratings", "table")
 
 
 MATCH_RATINGS_SQL = "WITH" + SIDES_CTE + """
@@ -182,18 +186,22 @@ SELECT fixture_id, round(home_rating, 1) AS home_elo, round(away_rating, 1) AS a
 FROM folded WHERE match_date >= TIMESTAMP '1990-01-01'"""
 
 
-def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature mart: pre-match form, rest and strength difference, from 1995."""
-    return feat.features_from_sides(_sides(spark, data_dir))
+def match_features(spark: SparkSession, data_dir: str, mode: str = "intended") -> DataFrame:
+    """The feature mart, rebuilt and read back: pre-match form, rest and strength difference, from 1995.
+
+    ``mode`` is ``intended`` or ``literal`` (see :mod:`matchflow.plans.literal`).
+    """
+    features = (feat.features_from_sides(_sides(spark, data_dir)) if mode == "intended"
+                else literal.match_features_literal(inputs.staged(spark, data_dir)))
+    return tables.materialize(features, run_dir(spark, "warehouse"), "mart_model_features", "table")
 
 
 MATCH_FEATURES_SQL = "WITH" + SIDES_CTE + "\nSELECT * FROM features"
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature mart written once to the shared folder, for jobs that read
-    it more than once (numbering samples its input before shuffling it)."""
-    return stage_table(match_features(spark, data_dir), "features")
+    """The published feature mart, for jobs that read it more than once."""
+    return match_features(spark, data_dir)
 
 
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:

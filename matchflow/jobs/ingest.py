@@ -259,6 +259,10 @@ def run_live_update(spark: SparkSession, root: str, pages: DataFrame,
     which it returns.
     """
     tables.ensure_raw_tables(spark, root)
+    # The audit row is written last, so a load that has one is complete.
+    done = _live_load(spark, root, run_at)
+    if not done.isEmpty():
+        return done
     # Parse once: the quarantine, the upsert and the audit all read these rows.
     records = stage_table(fixture_records(pages.filter(F.col("season") == season)), "records")
     tables.append(ingest.quarantine_rows(records, run_at), root, "quarantine")
@@ -267,9 +271,13 @@ def run_live_update(spark: SparkSession, root: str, pages: DataFrame,
     tables.publish_snapshot(ingest.upsert_matches(current, batch), root, "live_matches")
     audit = ingest.live_audit(records, run_at)
     tables.append(audit, root, "audit_log")
+    return _live_load(spark, root, run_at)
+
+
+def _live_load(spark: SparkSession, root: str, run_at: dt.datetime) -> DataFrame:
+    """The audit row of the live load that ran at ``run_at``, if it did."""
     return tables.read_appended(spark, root, "audit_log").filter(
-        (F.col("run_at") == ntz(run_at))
-        & (F.col("event") == ingest.LIVE_EVENT))
+        (F.col("run_at") == ntz(run_at)) & (F.col("event") == ingest.LIVE_EVENT)).limit(1)
 
 
 def seed_live_table(spark: SparkSession, root: str, data_dir: str) -> None:
@@ -382,25 +390,36 @@ SELECT (SELECT count(*) FROM history) AS history_rows,
             ELSE (SELECT count(*) FROM batch) END AS season_rows"""
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str,
-                      run_at: dt.datetime = LIVE_RUN_AT) -> DataFrame:
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unresolved quarantined payloads re-examined under the current rules.
 
-    Accepted payloads are upserted into the live table and every replayed
-    row is marked resolved in a new quarantine table.  Returns rows per class.
+    Accepted payloads are upserted into the live table with the time they were
+    quarantined at, so an older one never replaces a newer result.  The rows
+    loaded that way are marked resolved.  Returns rows per class.
+    """
+    return replay_quarantine(spark, run_dir(spark, "warehouse"), data_dir)
+
+
+def replay_quarantine(spark: SparkSession, root: str, data_dir: str) -> DataFrame:
+    """Replay the folder's quarantine into the tables under ``root``; returns rows per class.
+
+    Of several payloads for one fixture the newest wins; at the same time, the
+    one with the greater hash.
     """
-    root = run_dir(spark, "warehouse")
     seed_live_table(spark, root, data_dir)
     quarantine = inputs.quarantined(spark, data_dir)
     classes = ingest.replay_classes(quarantine)
     accepted = classes.filter(F.col("replay_class") == "accept").select(
-        "*", ntz(run_at).alias("fetched_at"),
-        F.lit(None).cast("bigint").alias("page_id"), F.lit(0).alias("position"))
+        "*", F.col("quarantined_at").alias("fetched_at"),
+        F.xxhash64("record").alias("page_id"), F.lit(0).alias("position"))
     batch = ingest.accepted_rows(accepted, ingest.live_tournament(LIVE_SEASON))
     current = tables.read_snapshot(spark, root, "live_matches")
     tables.publish_snapshot(ingest.upsert_matches(current, batch), root, "live_matches")
-    resolved = quarantine.withColumn("resolved", F.lit(True))
-    tables.append(resolved, root, "quarantine")
+    loaded = accepted.select(F.col("record").alias("payload"), "quarantined_at").distinct().withColumn(
+        "_loaded", F.lit(True))
+    marked = quarantine.join(loaded, ["payload", "quarantined_at"], "left").withColumn(
+        "resolved", F.col("resolved") | F.coalesce("_loaded", F.lit(False)))
+    tables.append(marked.select(*quarantine.columns), root, "quarantine")
     return classes.groupBy("replay_class").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -10,10 +10,13 @@ table while something reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchflow.jobs import inputs
 from matchflow.jobs.features import MATCH_FEATURES_SQL
+from matchflow.jobs.ingest import upsert_live_matches
 from matchflow.plans import features as feat
+from matchflow.plans.staging import staged_matches
 from matchflow.session import run_dir, stage_table
 from matchflow.sources import tables
 
@@ -29,7 +32,7 @@ def build_layers(spark: SparkSession, root: str, staged: DataFrame) -> DataFrame
                                  "table")
     features = tables.materialize(feat.features_from_sides(sides), root,
                                   "mart_model_features", "table")
-    counts = [("stg_matches", "view", spark.table("stg_matches").count()),
+    counts = [("stg_matches", "view", view.count()),
               ("mart_elo_ratings", "table", ratings.count()),
               ("mart_model_features", "table", features.count())]
     return spark.createDataFrame(counts, "name STRING, kind STRING, rows BIGINT")
@@ -51,4 +54,32 @@ def read_layer(spark: SparkSession, data_dir: str,
     return tables.read_layer(spark, root, name)
 
 
+def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks or has otherwise, and rows of ``old`` that are gone.
+
+    ``change`` is added, changed or removed.
+    """
+    columns = [c for c in old.columns if c != "fixture_id"]
+    a = old.select("fixture_id", F.struct(*columns).alias("was"))
+    b = new.select("fixture_id", F.struct(*columns).alias("is"))
+    change = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed").otherwise("changed")
+    return a.join(b, "fixture_id", "full").filter(~F.col("was").eqNullSafe(F.col("is"))).select(
+        "fixture_id", F.coalesce("is", "was").alias("row"), change.alias("change")).select(
+        "fixture_id", "row.*", "change")
+
+
+def live_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows that the landed live pages add, change or remove.
+
+    Loads the pages into the stored live table, rebuilds both marts from it
+    and compares the feature table with the one before.
+    """
+    root = run_dir(spark, "warehouse")
+    history = inputs.history(spark, data_dir)
+    build_layers(spark, root, staged_matches(history, inputs.live(spark, data_dir)))
+    old = tables.read_layer(spark, root, "mart_model_features")
+    build_layers(spark, root, staged_matches(history, upsert_live_matches(spark, data_dir)))
+    return feature_changes(old, tables.read_layer(spark, root, "mart_model_features"))
+
+
 READ_LAYER_SQL = MATCH_FEATURES_SQL

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from matchflow.jobs import inputs
 from matchflow.operators.sequence import dense_sequence
 from matchflow.plans import staging
+from matchflow.session import run_dir
+from matchflow.sources import tables
 from matchflow.sources.results import filter_tournament as _filter_tournament
 
 # DuckDB building blocks shared by the SQL below: the history load, and the
@@ -172,8 +174,8 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unified, labelled match table (the staging view)."""
-    return inputs.staged(spark, data_dir)
+    """The unified, labelled match table, published as the staging layer and read back."""
+    return tables.materialize(inputs.staged(spark, data_dir), run_dir(spark, "warehouse"), "stg_matches", "view")
 
 
 STAGED_MATCHES_SQL = "WITH" + STAGED_CTE + "\nSELECT * FROM staged"

@@ -1,6 +1,6 @@
 """Jobs that run the live stream over a data folder's landed pages.
 
-The stream reads the folder's ``fixture_pages`` file, runs to the end of
+The stream reads the folder's ``fixture_pages`` table, runs to the end of
 what has landed, and is then started again on the same checkpoint to show
 that a restart neither repeats nor loses pages.
 """
@@ -13,14 +13,15 @@ from matchflow.jobs import ingest, inputs
 from matchflow.session import run_dir
 from matchflow.streaming import live
 
-PAGES_FILE = "fixture_pages.parquet"
+# A pattern, since a stream opens a single file only through one; it matches a folder of part files too.
+PAGES = "fixture_pages.parque[t]"
 
 
 def _run_twice(start, spark: SparkSession, data_dir: str) -> str:
     root = run_dir(spark, "stream")
     checkpoint = f"{root}/_checkpoint"
     for _ in range(2):
-        query = start(spark, data_dir, root, checkpoint, file_pattern=PAGES_FILE)
+        query = start(spark, f"{data_dir}/{PAGES}", root, checkpoint)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()

@@ -27,10 +27,6 @@ def _count(partitions: int | None) -> tuple[int, ...]:
 ColumnOrName = Column | str
 
 
-def _name(c: ColumnOrName) -> str | None:
-    return c if isinstance(c, str) else None
-
-
 def dense_sequence(df: DataFrame, order_by: Sequence[ColumnOrName],
                    partition_by: Sequence[str] = (), name: str = "seq",
                    partitions: int | None = None) -> DataFrame:

@@ -115,10 +115,11 @@ def fold_sides(sides: DataFrame, per_side: tuple[str, ...],
     for c in per_side:
         aggs += [pick(0, c).alias(f"home_{c}"), pick(1, c).alias(f"away_{c}")]
     folded = sides.groupBy("fixture_id").agg(*aggs)
-    checked = F.when(F.col("_rows") == 2, F.col("fixture_id")).otherwise(
+    # A filter stays in the plan even if a query never reads the id.
+    unique = F.when(F.col("_rows") == 2, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("fixture_id is not unique among staged matches: "),
-                               F.col("fixture_id").cast("string"))).cast("bigint"))
-    return folded.withColumn("fixture_id", checked).drop("_rows")
+                               F.col("fixture_id").cast("string"))).cast("boolean"))
+    return folded.filter(unique).drop("_rows")
 
 
 def impute_features(df: DataFrame) -> DataFrame:
@@ -132,20 +133,11 @@ def impute_features(df: DataFrame) -> DataFrame:
             .withColumn("elo_diff", F.coalesce("elo_diff", F.lit(ELO_DIFF_DEFAULT))))
 
 
-def attach_ratings(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add ``elo_diff`` from a published ratings table (NULL where it has no row).
-
-    For jobs that read the ratings mart; building both marts together uses
-    :func:`features_from_sides`, which needs no join.
-    """
-    return candidates.join(ratings.select("fixture_id", "elo_diff"), "fixture_id", "left")
-
-
 def features_from_sides(sides: DataFrame, start: dt.date = FEATURES_SINCE,
                         rating_since: dt.date = HISTORY_SINCE) -> DataFrame:
     """The feature table from side rows: one row per match from ``start`` on."""
-    folded = fold_sides(sides, ("form", "days_rest", "rating"))
-    folded = folded.filter(F.col("match_date") >= since(start))
+    recent = sides.filter(F.col("match_date") >= since(start))
+    folded = fold_sides(recent, ("form", "days_rest", "rating"))
     rated = F.col("match_date") >= since(rating_since)
     with_diff = folded.withColumn(
         "elo_diff", F.when(rated, round1(F.col("home_rating") - F.col("away_rating"))))

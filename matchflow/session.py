@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
@@ -70,6 +73,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_STAGED: list[str] = []
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete what jobs inside the block stage in the shared folder, once it ends.
+
+    Use or write their results inside the block; published tables stay.
+    """
+    before = len(_STAGED)
+    try:
+        yield
+    finally:
+        for path in _STAGED[before:]:
+            at = spark._jvm.org.apache.hadoop.fs.Path(path)
+            at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
+        del _STAGED[before:]
+
+
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -78,5 +100,6 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, purpose)
+    _STAGED.append(path)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)

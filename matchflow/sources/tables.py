@@ -47,7 +47,9 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
 def _versions(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
         return spark.read.schema(_VERSIONS_SCHEMA).parquet(f"{table_dir(root, name)}/_versions")
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return None
 
 
@@ -59,6 +61,11 @@ def current_version(spark: SparkSession, root: str, name: str):
     return versions.orderBy(F.desc("version")).select("version", "path").first()
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def publish_snapshot(df: DataFrame, root: str, name: str,
                      schema: StructType | None = None,
                      published_at: dt.datetime | None = None) -> DataFrame:
@@ -102,7 +109,9 @@ def read_appended(spark: SparkSession, root: str, name: str,
     schema = schema or schemas.LAYERS[name]
     try:
         return spark.read.schema(schema).parquet(table_dir(root, name))
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         return _empty(spark, schema)
 
 
@@ -118,21 +127,22 @@ def ensure_raw_tables(spark: SparkSession, root: str) -> None:
 def read_layer(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A published layer with its declared schema.
 
-    ``stg_matches`` is a view in the session; append tables are read whole;
-    the other tables are read at their current snapshot.
+    Append tables are read whole, the others at their current snapshot.
     """
-    if name == "stg_matches":
-        return _typed(spark.table(name), schemas.STAGED_MATCHES)
     if name in APPEND_TABLES:
         return read_appended(spark, root, name)
     return read_snapshot(spark, root, name)
 
 
 def materialize(df: DataFrame, root: str, name: str, kind: str) -> DataFrame:
-    """Publish a layer: ``view`` registers a session view, ``table`` a full rebuild."""
+    """Publish a layer as a full rebuild; ``view`` also names it in this session.
+
+    Other sessions read either kind with :func:`read_layer`.
+    """
     if kind == "view":
-        df.createOrReplaceTempView(name)
-        return df.sparkSession.table(name)
+        published = publish_snapshot(df, root, name)
+        published.createOrReplaceTempView(name)
+        return published
     if kind == "table":
         return publish_snapshot(df, root, name)
     raise ValueError(f"unknown kind {kind!r}")

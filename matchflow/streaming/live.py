@@ -31,7 +31,7 @@ from matchflow.functions.dates import ntz
 from matchflow.functions.records import ACCEPT, QUARANTINE, SKIP
 from matchflow.plans import ingest
 from matchflow.sources.fixtures import fixture_records
-from matchflow.sources.tables import table_dir
+from matchflow.sources.tables import is_missing, table_dir
 
 LIVE_SEASON = 2026
 CHANGES, QUARANTINED, AUDIT, TOTALS = ("live_changes", "quarantine_stream", "audit_stream",
@@ -117,7 +117,9 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A per-batch output folder read whole, without its ``batch`` column."""
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
         df = spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from matchflow.jobs import explore, features, ingest, staging
+from matchflow.jobs import explore, features, ingest, inputs, staging
+from matchflow.plans import features as feat
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython",
              "ArrowEvalPython")
@@ -23,7 +24,7 @@ def test_no_nested_loops_or_python(spark, small_dir, job):
 
 
 def test_team_windows_are_split_by_chunk(spark, small_dir):
-    plan = _plan(features.match_features(spark, small_dir))
+    plan = _plan(feat.match_features(inputs.staged(spark, small_dir)))
     assert "hashpartitioning(team" in plan and "_chunk" in plan
     assert "Window" in plan
 
