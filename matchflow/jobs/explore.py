@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchflow.jobs import inputs
 from matchflow.jobs.features import SIDES_CTE, feature_table, match_features
 from matchflow.plans import explore, scoring
+from matchflow.plans import features as feat
 from matchflow.session import stage_table
 
 
@@ -33,6 +34,12 @@ predicted AS (
 )"""
 
 
+def newest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of the 1,000 newest matches, from their teams' last matches only."""
+    staged = explore.newest_with_history(inputs.staged(spark, data_dir))
+    return explore.latest_matches(feat.match_features(staged))
+
+
 def chronological_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with ``seq`` in time order, as training loads it."""
     return explore.chronological(feature_table(spark, data_dir))
@@ -44,7 +51,7 @@ SELECT * EXCLUDE (split) FROM split"""
 
 def latest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 newest feature rows."""
-    return explore.latest_matches(match_features(spark, data_dir))
+    return newest_features(spark, data_dir)
 
 
 LATEST_MATCHES_SQL = "WITH" + RECENT_CTE + "\nSELECT * FROM recent"
@@ -52,7 +59,7 @@ LATEST_MATCHES_SQL = "WITH" + RECENT_CTE + "\nSELECT * FROM recent"
 
 def explorer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 rows of the newest slice, ranked latest first."""
-    return explore.preview(explore.latest_matches(match_features(spark, data_dir)))
+    return explore.preview(newest_features(spark, data_dir))
 
 
 EXPLORER_PREVIEW_SQL = "WITH" + RECENT_CTE + """
@@ -62,7 +69,7 @@ FROM recent ORDER BY match_date DESC, fixture_id DESC LIMIT 50"""
 
 def team_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct team names of the newest slice."""
-    recent = stage_table(explore.latest_matches(match_features(spark, data_dir)), "recent")
+    recent = stage_table(newest_features(spark, data_dir), "recent")
     return explore.team_list(recent)
 
 
@@ -73,7 +80,7 @@ SELECT CAST(row_number() OVER (ORDER BY team) AS INTEGER) AS ordinal, team FROM
 
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, latest day and mean strength difference of the newest slice."""
-    return explore.dataset_stats(explore.latest_matches(match_features(spark, data_dir)))
+    return explore.dataset_stats(newest_features(spark, data_dir))
 
 
 DATASET_STATS_SQL = "WITH" + RECENT_CTE + """
@@ -84,7 +91,7 @@ FROM recent"""
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """30 equal-width bins of home form and strength difference over the newest slice."""
-    recent = stage_table(explore.latest_matches(match_features(spark, data_dir)), "recent")
+    recent = stage_table(newest_features(spark, data_dir), "recent")
     return explore.histogram(recent, "home_form").unionByName(
         explore.histogram(recent, "elo_diff"))
 
@@ -208,7 +215,7 @@ FROM split t, shares s, majority m WHERE t.split = 'test'"""
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled percentages and the favoured side for the newest 1,000 matches."""
-    recent = explore.latest_matches(match_features(spark, data_dir))
+    recent = newest_features(spark, data_dir)
     return scoring.prediction_report(scoring.rating_gap_probabilities(recent))
 
 
@@ -246,10 +253,10 @@ SELECT scenario_id, len(bad_fields) = 0 AS valid, bad_fields FROM f"""
 
 def dashboard_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction view's texts for the newest 1,000 matches (rule-based probabilities)."""
-    recent = explore.latest_matches(match_features(spark, data_dir))
+    recent = newest_features(spark, data_dir)
     return scoring.display_texts(scoring.rating_gap_probabilities(recent))
 
 
 def dataset_stats_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring tiles of the newest slice, formatted as the dashboard shows them."""
-    return explore.dataset_stats_text(explore.latest_matches(match_features(spark, data_dir)))
+    return explore.dataset_stats_text(newest_features(spark, data_dir))

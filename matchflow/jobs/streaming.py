@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.jobs import ingest, inputs
+from matchflow.jobs import ingest
 from matchflow.session import run_dir
 from matchflow.streaming import live
 
@@ -29,9 +29,10 @@ def _run_twice(start, spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table after streaming the landed 2026 pages into it."""
+    """The stored live table after streaming the landed 2026 pages and merging them into it."""
     root = _run_twice(live.stream_live_updates, spark, data_dir)
-    return live.live_table(spark, root, inputs.live(spark, data_dir))
+    ingest.seed_live_table(spark, root, data_dir)
+    return live.merge_changes(spark, root)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.display import thousands
 from matchflow.operators.sequence import dense_sequence
+from matchflow.plans.features import RATING_MATCHES
+from matchflow.plans.staging import FEATURES_SINCE, distinct_sides, filter_since
+from matchflow.session import stage_table
 
 NEWEST_SLICE = 1000
 PREVIEW_ROWS = 50
@@ -38,6 +41,31 @@ def latest_matches(features: DataFrame, k: int = NEWEST_SLICE) -> DataFrame:
     return features.orderBy(*newest_first()).limit(k)
 
 
+def newest_with_history(staged: DataFrame, k: int = NEWEST_SLICE,
+                        depth: int = RATING_MATCHES) -> DataFrame:
+    """The ``k`` newest staged matches and each of their teams' last ``depth`` before them.
+
+    For the newest matches, features computed from these rows equal those of
+    the whole table.  The lookups hold at most ``2 k`` teams and
+    ``2 k depth`` ids, and each team's last matches are cut per partition
+    before the shuffle, so a team with many matches is no burden.
+    """
+    matches = distinct_sides(staged)
+    teams = F.explode(F.array("home_team", "away_team"))
+    recent = stage_table(
+        latest_matches(filter_since(matches, "match_date", FEATURES_SINCE), k).select(
+            F.col("fixture_id").alias("_id"), teams.alias("_team")), "newest")
+    same_id = F.col("fixture_id").eqNullSafe(F.col("_id"))
+    older = matches.select("fixture_id", "match_date", teams.alias("team")).join(
+        F.broadcast(recent.select("_team").distinct()),
+        F.col("team").eqNullSafe(F.col("_team")), "left_semi").join(
+        F.broadcast(recent.select("_id").distinct()), same_id, "left_anti")
+    place = F.row_number().over(Window.partitionBy("team").orderBy(*newest_first()))
+    last = older.withColumn("_place", place).filter(F.col("_place") <= depth)
+    ids = recent.select("_id").union(last.select("fixture_id")).distinct()
+    return matches.join(F.broadcast(ids), same_id, "left_semi")
+
+
 def preview(recent: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` rows of the newest slice with ``rank`` 1..n (1 = latest)."""
     top = recent.orderBy(*newest_first()).limit(n)

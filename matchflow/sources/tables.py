@@ -3,7 +3,7 @@
 Two kinds of table live under ``<root>/<name>``:
 
 * **append tables** (quarantine, audit log, runs): a Parquet folder that
-  jobs only append to.
+  jobs only append to; files may lie in folders inside it.
 * **snapshot tables** (historical and live matches, marts): every change
   writes a complete new snapshot folder, and only then appends a row to
   the table's ``_versions`` log.  Readers take the newest version, so a
@@ -108,7 +108,8 @@ def read_appended(spark: SparkSession, root: str, name: str,
     """All rows of an append table (empty with its schema if absent)."""
     schema = schema or schemas.LAYERS[name]
     try:
-        return spark.read.schema(schema).parquet(table_dir(root, name))
+        # The stream keeps a folder per batch inside these tables.
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table_dir(root, name))
     except AnalysisException as e:
         if not is_missing(e):
             raise

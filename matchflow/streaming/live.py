@@ -5,15 +5,16 @@ records and writes three outputs under the warehouse root, each to a folder
 named by the batch id, so a batch that is replayed after a failure
 overwrites its own output instead of adding to it:
 
-* ``live_changes/batch=<id>``      accepted records in the live table layout
-* ``quarantine_stream/batch=<id>`` rejected records, stamped with their page time
-* ``audit_stream/batch=<id>``      one audit row for the batch
-
-The checkpoint holds only the file offsets (and, for the totals stream, the
-running counts).  The live table is the stored table merged with every
-change by fixture id, newest write first, so a correction replaces the
-stored row however late or out of order it lands: there is no watermark
-because nothing may be dropped for lateness.
+* ``live_changes/batch=<id>``  accepted records in the live table layout
+* ``quarantine/stream-<id>``   rejected records, stamped with their page time
+* ``audit_log/stream-<id>``    one audit row for the batch
+
+The last two are part of the stored quarantine and audit tables.
+:func:`merge_changes` brings the changes into the stored live table by
+fixture id, newest write first, so a correction replaces the stored row
+however late or out of order it lands: there is no watermark because nothing
+may be dropped for lateness.  The checkpoint holds only the file offsets
+(and, for the totals stream, the running counts).
 """
 
 from __future__ import annotations
@@ -31,11 +32,12 @@ from matchflow.functions.dates import ntz
 from matchflow.functions.records import ACCEPT, QUARANTINE, SKIP
 from matchflow.plans import ingest
 from matchflow.sources.fixtures import fixture_records
-from matchflow.sources.tables import is_missing, table_dir
+from matchflow.sources.tables import is_missing, publish_snapshot, read_snapshot, table_dir
 
 LIVE_SEASON = 2026
-CHANGES, QUARANTINED, AUDIT, TOTALS = ("live_changes", "quarantine_stream", "audit_stream",
-                                       "ingest_totals")
+CHANGES, MERGED, TOTALS = "live_changes", "live_changes_merged", "ingest_totals"
+QUARANTINED, AUDIT = "quarantine/stream-", "audit_log/stream-"
+_BATCH = StructType([StructField("batch", LongType())])
 
 
 def landed_pages(spark: SparkSession, source: str, file_pattern: str | None = None,
@@ -60,7 +62,7 @@ def _write_batch(root: str, season: int):
             changes.write.mode("overwrite").parquet(
                 f"{table_dir(root, CHANGES)}/batch={batch_id}")
             ingest.quarantine_rows(records).write.mode("overwrite").parquet(
-                f"{table_dir(root, QUARANTINED)}/batch={batch_id}")
+                f"{table_dir(root, QUARANTINED)}{batch_id}")
             counts = records.agg(
                 F.count_if(F.col("disposition") == QUARANTINE).cast("int").alias("quarantined"),
                 F.count_if(F.col("disposition") == ACCEPT).cast("int").alias("updated"))
@@ -68,7 +70,7 @@ def _write_batch(root: str, season: int):
                 ntz(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("run_at"),
                 F.lit(ingest.LIVE_EVENT).alias("event"), "quarantined", "updated",
                 F.lit(1).alias("retrain"))
-            audit.write.mode("overwrite").parquet(f"{table_dir(root, AUDIT)}/batch={batch_id}")
+            audit.write.mode("overwrite").parquet(f"{table_dir(root, AUDIT)}{batch_id}")
         finally:
             records.unpersist()
 
@@ -114,7 +116,7 @@ def stream_ingest_totals(spark: SparkSession, source: str, root: str, checkpoint
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A per-batch output folder read whole, without its ``batch`` column."""
+    """The stream's output under ``path``, empty if there is none yet."""
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
@@ -125,25 +127,38 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def live_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Every accepted record the stream has written, with its order keys."""
+    """Every accepted record the stream has written, with its order keys and ``batch``."""
     schema = StructType(schemas.LIVE_MATCHES.fields + [
-        StructField("page_id", LongType()), StructField("position", IntegerType())])
+        StructField("page_id", LongType()), StructField("position", IntegerType()), *_BATCH.fields])
     return _read(spark, table_dir(root, CHANGES), schema)
 
 
-def live_table(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
-    """The stored live table merged with every streamed change."""
-    return ingest.upsert_matches(stored, live_changes(spark, root))
+def merge_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Bring what the stream wrote since the last merge into the stored live table.
+
+    Run it between runs of the stream.  Returns the stored table.  How far it
+    got is noted after the new snapshot is published, and merging a change
+    again alters nothing, so an interrupted merge is simply run again.
+    """
+    done = _read(spark, table_dir(root, MERGED), _BATCH).agg(F.max("batch")).first()[0]
+    stored = read_snapshot(spark, root, "live_matches")
+    changes = live_changes(spark, root).filter(F.col("batch") > (-1 if done is None else done))
+    newest = changes.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return stored
+    merged = publish_snapshot(ingest.upsert_matches(stored, changes), root, "live_matches")
+    spark.createDataFrame([(newest,)], _BATCH).write.mode("append").parquet(table_dir(root, MERGED))
+    return merged
 
 
 def streamed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every record the stream quarantined, stamped with its page time."""
-    return _read(spark, table_dir(root, QUARANTINED), schemas.QUARANTINE)
+    return _read(spark, f"{table_dir(root, QUARANTINED)}*", schemas.QUARANTINE)
 
 
 def streamed_audit(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per processed batch."""
-    return _read(spark, table_dir(root, AUDIT), schemas.AUDIT_LOG)
+    return _read(spark, f"{table_dir(root, AUDIT)}*", schemas.AUDIT_LOG)
 
 
 def ingest_totals(spark: SparkSession, root: str) -> DataFrame:

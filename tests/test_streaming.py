@@ -5,7 +5,9 @@ import os
 
 from matchflow.jobs.inputs import table_path
 from matchflow.plans import ingest
+from matchflow.plans.staging import conform_staging
 from matchflow.session import run_dir
+from matchflow.sources import tables
 from matchflow.sources.fixtures import fixture_records
 from matchflow.streaming import live
 from tests import builders
@@ -43,7 +45,8 @@ def test_stream_matches_batch_across_batches_and_restarts(spark):
     _run(live.stream_live_updates, spark, landing, root, checkpoint)
 
     stored = builders.live(spark, [("1", T0, "X", "Y", 0, 0, "FT", "FIFA World Cup 2026")])
-    streamed = sorted(map(tuple, live.live_table(spark, root, stored).collect()))
+    tables.publish_snapshot(stored, root, "live_matches")
+    streamed = sorted(map(tuple, live.merge_changes(spark, root).collect()))
     everything = early.unionByName(late_correction).unionByName(other)
     records = fixture_records(everything.filter("season = 2026"))
     batch = sorted(map(tuple, ingest.upsert_matches(
@@ -58,6 +61,37 @@ def test_stream_matches_batch_across_batches_and_restarts(spark):
     assert sum(a.updated for a in audit) == 3 and sum(a.quarantined for a in audit) == 1
 
 
+def test_merged_changes_reach_the_stored_tables_once(spark):
+    root = run_dir(spark, "test-merge")
+    landing, checkpoint = f"{root}/landing", f"{root}/_checkpoint"
+    tables.ensure_raw_tables(spark, root)
+    tables.publish_snapshot(builders.live(spark, [
+        ("1", T0, "X", "Y", 0, 0, "FT", "FIFA World Cup 2026")]), root, "live_matches")
+
+    def stored():
+        rows = tables.read_snapshot(spark, root, "live_matches").collect()
+        return {r.fixture_id: (r.home_goals, r.away_goals) for r in rows}
+
+    _land(spark, landing, builders.pages(spark, [
+        (1, 2026, 1, T0, [record(fid=5, goals=(1, 0)), record(fid=6, drop=("goals",))])]), "a")
+    _run(live.stream_live_updates, spark, landing, root, checkpoint)
+    live.merge_changes(spark, root)
+    assert stored() == {"1": (0, 0), "5": (1, 0)}
+    version = tables.current_version(spark, root, "live_matches")
+    live.merge_changes(spark, root)
+    assert tables.current_version(spark, root, "live_matches") == version
+
+    _land(spark, landing, builders.pages(spark, [
+        (2, 2026, 2, T0 + dt.timedelta(days=1), [record(fid=5, goals=(2, 2))])]), "b")
+    _run(live.stream_live_updates, spark, landing, root, checkpoint)
+    live.merge_changes(spark, root)
+    assert stored() == {"1": (0, 0), "5": (2, 2)}
+    staged = conform_staging(tables.read_snapshot(spark, root, "live_matches"))
+    assert {r.fixture_id for r in staged.collect()} == {1, 5}
+    assert [r.fixture_id for r in tables.read_layer(spark, root, "quarantine").collect()] == ["6"]
+    assert sorted(r.updated for r in tables.read_layer(spark, root, "audit_log").collect()) == [1, 1]
+
+
 def test_stream_totals_survive_restart(spark):
     root = run_dir(spark, "test-totals")
     landing, checkpoint = f"{root}/landing", f"{root}/_checkpoint"

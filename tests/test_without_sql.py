@@ -4,9 +4,12 @@ import math
 
 import pytest
 
-from matchflow.jobs import explore, layers, model
+from matchflow.jobs import explore, inputs, layers, model
 from matchflow.jobs.features import SIDES_CTE
 from matchflow.jobs.ingest import RECORDS_CTE
+from matchflow.plans import explore as explore_plans
+from matchflow.plans import features as feature_plans
+from matchflow.session import stage_table
 from tests.compare import duck
 
 
@@ -174,3 +177,13 @@ def test_every_layer_reads_back_with_its_schema(spark, small_dir):
             [(f.name, f.dataType) for f in schemas.LAYERS[name]], name
     assert tables.read_layer(spark, root, "stg_matches").count() > 0
     assert tables.read_layer(spark, root, "audit_log").count() == 0
+
+
+@pytest.mark.parametrize("newest", [1, 25, 200])
+def test_newest_rows_need_only_their_teams_last_matches(spark, small_dir, newest):
+    staged = stage_table(inputs.staged(spark, small_dir), "staged")
+    part = explore_plans.newest_with_history(staged, newest)
+    found = explore_plans.latest_matches(feature_plans.match_features(part), newest)
+    whole = explore_plans.latest_matches(feature_plans.match_features(staged), newest)
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
+    assert found.count() == newest
