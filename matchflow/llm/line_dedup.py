@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.llm.batches import NO_ID, map_texts
@@ -34,30 +34,21 @@ def line_key(line: str) -> str:
 
 def _hashed_lines(min_chars: int):
     def rows(texts: list[bytes | None]):
-        digests, counts, lines = [], [], []
+        places, hashes, lines = [], [], []
         for text in texts:
             split = (text or b"").decode().split("\n")
             keys = [(i, k) for i, k in enumerate(map(line_key, split)) if len(k) >= min_chars]
-            digests.append(b"".join(i.to_bytes(4, "little") + xxhash.xxh3_128_digest(k.encode())
-                                    for i, k in keys))
-            counts.append(xxhash.xxh3_64_intdigest(text or b"") - (1 << 63))
+            digests = b"".join(xxhash.xxh3_128_digest(k.encode()) for _, k in keys)
+            places.append(np.array([i for i, _ in keys], np.int64))
+            hashes.append(np.frombuffer(digests, "<i8").reshape(-1, 2))
             lines.append(len(split))
-        return digests, counts, lines
+        return places, [h[:, 0] for h in hashes], [h[:, 1] for h in hashes], lines
     return rows
 
 
-ROW = np.dtype([("pos", "<i4"), ("h1", "<i8"), ("h2", "<i8")])
-
-
-def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = [np.frombuffer(x, ROW) for x in batch["_lines"]]
-        sizes = [len(r) for r in rows]
-        flat = np.concatenate(rows) if rows else np.empty(0, ROW)
-        yield pd.DataFrame({
-            "h1": flat["h1"], "h2": flat["h2"], "doc": np.repeat(batch["doc"].to_numpy(), sizes),
-            "pos": flat["pos"], "body": np.repeat(batch["body"].to_numpy(), sizes),
-            "n_lines": np.repeat(batch["n_lines"].to_numpy(), sizes)})
+def _body(text: Column) -> Column:
+    """Tells rows that share an id apart."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def _stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,14 +88,17 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     always stay.  Rows without an id count as one document before all
     others; a null text is one empty line.
     """
-    packed = map_texts(
-        docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc"), F.col(text_col).alias("_text")),
-        "_text", {"_lines": "binary", "body": "bigint", "n_lines": "int"},
+    doc = F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc")
+    hashed = map_texts(
+        docs.select(doc, _body(F.col(text_col)).alias("body"), F.col(text_col).alias("_text")),
+        "_text", {"pos": "array<bigint>", "h1": "array<bigint>", "h2": "array<bigint>", "n_lines": "int"},
         lambda: _hashed_lines(min_chars))
+    # Written once, since finding the ranges and dealing the rows both read them.
+    lines = stage_table(hashed.select("doc", "body", "n_lines", F.inline(F.arrays_zip("h1", "h2", "pos"))), "line-hashes")
     schema = "h1 bigint, h2 bigint, doc bigint, pos int, body bigint, n_lines int"
     order = ["h1", "h2", "doc", "pos"]
     seen = stage_table(
-        packed.mapInPandas(_explode, schema).repartitionByRange(*order)
+        lines.select("h1", "h2", "doc", F.col("pos").cast("int"), "body", "n_lines").repartitionByRange(*order)
         .sortWithinPartitions(*order).mapInPandas(_stream, schema + ", kind int"), "line-dedup")
     # A hash that began in an earlier task has its owner there.
     owner = F.min("doc").over(Window.partitionBy("h1", "h2"))
@@ -139,10 +133,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         min_chars: int = 10) -> DataFrame:
     """``id_col``, ``text_col`` without repeated lines, ``n_lines`` and ``n_dropped``, for each row."""
     maps = keep_bitmaps(docs, id_col, text_col, min_chars).withColumnRenamed(id_col, "_id")
-    rows = map_texts(docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).alias("_text")), "_text",
-                     {"_body": "bigint"}, lambda: lambda texts: [
-                         [xxhash.xxh3_64_intdigest(t or b"") - (1 << 63) for t in texts]],
-                     keep_text=True)
+    rows = docs.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).alias("_text"),
+                       _body(F.col(text_col)).alias("_body"))
     joined = rows.join(maps, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_body") == F.col("body")), "left")
 
     @F.pandas_udf("string")
