@@ -28,10 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    first = found.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    # Rows that repeat an id count once; a group without any id keeps none to name it by.
-    return docs.join(first.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], id_col:
                 text_col: str = "text", domain_col: str = "domain", per_domain: int = PER_DOMAIN) -> DomainModel:
     """Train on at most ``per_domain`` labelled texts of each domain, picked by a hash of their id.
 
-    Without labelled texts every domain is as likely for every text.
+    An id that repeats counts once.  Without labelled texts every domain is as likely for every text.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(domain_col).alias("_domain"))
     picked = None
@@ -90,7 +90,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], id_col:
         own = known.filter(F.col("_domain") == name).orderBy(F.xxhash64("_id"), "_id").limit(per_domain)
         picked = own if picked is None else picked.union(own)
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
-        F.broadcast(picked), "_id").collect()
+        F.broadcast(picked), "_id").groupBy("_id").agg(
+            F.min("_text").alias("_text"), F.min("_domain").alias("_domain")).collect()
     model = DomainModel(domains)
     if rows:
         rows.sort(key=lambda r: (r._id, r._text or ""))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.batches import map_texts
+from matchflow.llm.batches import free_name, map_texts
 from matchflow.llm.components import connected_components
 from matchflow.session import stage_table
 
@@ -183,3 +183,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = grouped.groupBy("component").agg(F.min("_first").alias("component_id"))
     named = grouped.join(named, "component").select("fingerprint", "component_id")
     return printed.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near copies, all columns as they are.
+
+    The smallest id stays; a row without an id only stays if its whole group
+    has none.  Rows that repeat both id and text are copies too.
+    """
+    number, body = free_name(docs, "_number"), free_name(docs, "_body")
+    keyed = docs.withColumn(number, F.coalesce(F.col(id_col).cast("bigint"), F.lit(2**63 - 1))).withColumn(
+        body, F.xxhash64(text_col))
+    rows = keyed.select(F.struct(number, body).alias("row"), F.col(text_col).alias("text"))
+    found = near_duplicates(rows, "row", "text", shingle_words, max_distance)
+    first = stage_table(found.filter("row = component_id").groupBy("row").count().select("row.*", "count"), "simhash-first")
+    kept = keyed.join(first, [number, body], "left_semi")
+    repeated = first.filter("count > 1")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, [number, body], "left_semi").dropDuplicates([number, body])
+        kept = kept.join(repeated, [number, body], "left_anti").unionByName(once)
+    return kept.select(*docs.columns)

@@ -277,7 +277,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic", per_class: int = PER_CLASS) -> ToxicityModel:
     """Train on at most ``per_class`` labelled texts of each class, picked by a hash of their text's id.
 
-    Texts without a label don't count.  Without texts of both classes the
+    Texts without a label don't count; an id that repeats counts once.  Without texts of both classes the
     model gives every text the share of toxic labels.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(
@@ -286,7 +286,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     order = F.xxhash64("_id")
     picked = [known.filter(F.col("_label") == c).orderBy(order, "_id").limit(per_class) for c in (0, 1)]
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
-        F.broadcast(picked[0].union(picked[1])), "_id").collect()
+        F.broadcast(picked[0].union(picked[1])), "_id").groupBy("_id").agg(
+            F.min("_text").alias("_text"), F.min("_label").alias("_label")).collect()
     rows.sort(key=lambda r: (zlib.crc32(str(r._id).encode()), r._text or ""))
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     return train([(r._text or "").encode() for r in rows], [r._label for r in rows], share)
