@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchflow.llm.ordering import in_id_order
 from matchflow.llm.rans import FrequencyTable, decode, encode
-from matchflow.llm.subwords import SubwordEncoder
+from matchflow.llm.subwords import loaded_encoder
 from matchflow.session import run_dir
 
 BLOCK_IDS = 1 << 19
@@ -27,7 +27,7 @@ GROUP = "range int, block int, docs array<bigint>, sizes array<bigint>, n_ids bi
 def _grouped(tokenizer: str, end_id: int, block_ids: int):
     """Consecutive documents of a range as rows of about ``block_ids`` raw ids."""
     def run(batches):
-        encoder = SubwordEncoder(tokenizer)
+        encoder = loaded_encoder(tokenizer)
         ids_, docs_, sizes_, held, place, number = [], [], [], 0, 0, 0
 
         def row():

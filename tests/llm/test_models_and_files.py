@@ -44,6 +44,13 @@ def test_cached_encoding_equals_whole_texts():
         assert ids.tolist() == [i for t in ODD for i in plain(t)]
 
 
+def test_chunks_encoded_together_keep_their_ids():
+    chunks = ["it's", "Über-größe", "a\nb", "x.\nY", "\n", "", "1,5%", "a\xa0b", "\xa0", "<|endoftext|>", "日本。", "e\u0301!", "\x1fq\x1f"] * 9
+    encoder, plain = SubwordEncoder(tokenizer_file()), plain_ids()
+    ids, sizes = encoder.chunk_ids(chunks)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [plain(f" {c}") for c in chunks]
+
+
 @pytest.mark.parametrize("size", [1, 31, 5000, 600_000])
 def test_blocks_decode_exactly_and_notice_damage(size):
     rng = np.random.default_rng(size)
