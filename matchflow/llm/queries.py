@@ -53,9 +53,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def _signed_rows(batches):
+def _signed_rows(batches, anchors):
     """Fingerprints of each document, of its text with the last half replaced, and their likeness."""
-    signer, before = spotsigs.Signer(), None
+    signer, before = spotsigs.Signer(anchors), None
 
     def row(first, second):
         (doc_id, text, place, _, own), (_, following, _, _, other) = first, second
@@ -96,10 +96,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     chance with another text.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    anchors = spotsigs.common_words(docs)
     ordered = in_id_order(docs, "doc_id", ("text",), follower=True)
     return ordered.select("doc_id", "text", "_range", "_copy").mapInArrow(
-        _signed_rows, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-                      "edited_fingerprint string, near_edited double, near_next double")
+        lambda batches: _signed_rows(batches, anchors), "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
+                                                        "edited_fingerprint string, near_edited double, near_next double")
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

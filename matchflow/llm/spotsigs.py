@@ -1,9 +1,11 @@
 """Document fingerprints from content words that follow common words.
 
-A common word ("the", "de", "und") is an anchor; the next content words after
-it form a chain, and the set of a text's chains is its fingerprint.  Chains
-sit in running prose, so navigation, numbers and markup hardly add any, and
-an edit changes only the chains around it.
+A word that is common in the corpus ("the", "de", "und") is an anchor; with
+the next content words after it it forms a chain, and the set of a text's
+chains is its fingerprint.  Chains sit in running prose, so navigation,
+numbers and markup hardly add any, and an edit changes only the chains around
+it.  Where a text has no anchors for a while, chains start at content words
+picked by a hash, so they cover texts of any language to their end.
 """
 
 from __future__ import annotations
@@ -12,52 +14,66 @@ from collections.abc import Iterable
 
 import numpy as np
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchflow.llm.words import WordTable
+from matchflow.llm.language_model import count_words
+from matchflow.llm.words import WordTable, plain_words
+from matchflow.session import stage_table
 
-# Frequent function words of English, French, German and Spanish.
-ANCHORS = tuple("""
-the a an of and to in is was that it for on with as at by from this be are he
-le la les de des du et en un une est que qui dans pour pas sur au avec ne se
-der die das und ist von zu den mit im ein eine auf nicht sich auch dem es an
-el los las y del una por con su para al lo como se que
-""".split())
+COMMON = 0.001
 CHAIN = 2
-MARKS = b".,;:!?\"'()[]"
+STRETCH = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def split_text(text: bytes | None) -> list[str]:
+    return plain_words((text or b"").decode(), longest=24, piece=6)
+
+
+def common_words(docs: DataFrame, text_col: str = "text", share: float = COMMON) -> list[str]:
+    """The words that each make up at least ``share`` of all words of ``docs``."""
+    counts = stage_table(count_words(docs, text_col, lambda t: map(str.encode, split_text(t))), "anchor-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return sorted(bytes(r.word).decode() for r in counts.filter(F.col("n") >= share * total).collect())
+
+
 class Signer:
     """Turns texts into sorted arrays of distinct 32-bit chain hashes."""
 
-    def __init__(self, anchors: Iterable[str] = ANCHORS, chain: int = CHAIN) -> None:
-        self.anchors, self.chain = {a.encode() for a in anchors}, chain
+    def __init__(self, anchors: Iterable[str] = (), chain: int = CHAIN) -> None:
+        self.anchors, self.chain = {*anchors}, chain
         self.words = WordTable(self._describe)
 
-    def _describe(self, words: list[bytes]) -> np.ndarray:
-        plain = [w.strip(MARKS) or w for w in words]
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
+    def _describe(self, words: list[str]) -> np.ndarray:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         # The lowest bit tells anchors from content words.
-        return (hashes & ~np.uint64(1)) | np.fromiter((w in self.anchors for w in plain), np.uint64, len(plain))
+        return (hashes & ~np.uint64(1)) | np.fromiter((w in self.anchors for w in words), np.uint64, len(words))
 
     def sign(self, text: bytes) -> np.ndarray:
-        """The start of a text counts as an anchor, so every text with a word has a chain."""
+        """Every text with a word has a chain; in a short one each word starts one."""
         self.words.start_batch()
-        codes = self.words.lookup(text.lower().split())
+        codes = self.words.lookup(split_text(text))
         if not len(codes):
             return np.empty(0, np.uint32)
         hashes = self.words.rows[codes]
         anchor = (hashes & np.uint64(1)).astype(bool)
+        # A text of hardly anything but common words has its content in them.
+        if 4 * anchor.sum() > 3 * len(anchor):
+            anchor[:] = False
+        after, mixed = np.cumsum(~anchor), hashes
         content = np.append(hashes[~anchor], np.zeros(self.chain, np.uint64))
-        before = np.append(0, np.cumsum(~anchor)[anchor])
-        mixed = np.append(np.uint64(1), hashes[anchor])
-        # Chains that would run past the end count only if nothing else does.
-        whole = before + self.chain <= len(content) - self.chain
-        whole[0] = True
-        before, mixed = before[whole], mixed[whole]
         for step in range(self.chain):
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX + content[before + step]
-        return np.unique((mixed >> np.uint64(32)).astype(np.uint32))
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX + content[after + step]
+        starts = anchor | (len(anchor) < 2 * STRETCH)
+        if len(anchor) >= 2 * STRETCH:
+            # Of each stretch without an anchor, the chain with the smallest hash counts.
+            passed = np.append(0, np.cumsum(anchor))
+            free = np.flatnonzero(passed[STRETCH:] == passed[:-STRETCH])
+            starts[free + np.lib.stride_tricks.sliding_window_view(mixed, STRETCH)[free].argmin(1)] = True
+        # Chains that would run past the end count only if nothing else does.
+        whole = mixed[starts & (after + self.chain < len(content) - self.chain + 1)]
+        return np.unique(((whole if len(whole) else mixed[:1]) >> np.uint64(32)).astype(np.uint32))
 
 
 def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:

@@ -6,10 +6,29 @@ once per distinct word and looked up by number afterwards.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Callable, Iterable
 
 import numpy as np
 
+# Letters, digits and the marks that belong to them, in any script.
+PLAIN = re.compile("[^%s]+" % re.escape("".join(
+    c for c in map(chr, range(1 << 16)) if unicodedata.category(c)[0] not in "LMN")))
+
+
+def plain_words(text: str, longest: int, piece: int) -> list[str]:
+    """Words in lower case without white space and punctuation.
+
+    One of over ``longest`` characters, mostly a sentence in a script without
+    spaces, counts as its overlapping pieces of ``piece`` characters.
+    """
+    words = PLAIN.findall(text.lower())
+    if max(map(len, words), default=0) <= longest:
+        return words
+    return [p for w in words for p in (
+        [w] if len(w) <= longest else [w[i:i + piece] for i in range(len(w) - piece + 1)])]
+
 
 class Codes(dict):
     """Maps keys to 0, 1, 2 ... and lists the keys that were new."""

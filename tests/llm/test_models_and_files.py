@@ -115,6 +115,22 @@ def test_chains_survive_distant_edits():
     assert spotsigs.likeness(signer.sign(b""), signer.sign(b"alone")) == 0
 
 
+@pytest.mark.parametrize("sep, letters", [(" ", "абвгдежзик"), (" … ", "abcdefghij"), ("", "กขคงจฉชซฌญ")])
+def test_fingerprints_cover_texts_without_known_common_words(sep, letters):
+    signer, rng = spotsigs.Signer(["the", "of"]), random.Random(5)
+    words = ["".join(rng.choices(letters, k=6)) for _ in range(900)]
+    own, edited, far = (signer.sign(sep.join(w).encode()) for w in (
+        words[:400], words[:200] + words[600:800], words[:2] + words[402:800]))
+    assert len(own) > 60 and 0.25 < spotsigs.likeness(own, edited) < 0.42 and spotsigs.likeness(own, far) < 0.05
+
+
+def test_anchors_are_the_common_words_of_the_corpus(spark):
+    rng = random.Random(5)
+    rare = ["".join(rng.choices("абвгдежзик", k=7)) for _ in range(5000)]
+    rows = [(i, " ".join(f"«{w}» И" for w in rng.choices(rare, k=100))) for i in range(100)] + [(None, None)]
+    assert spotsigs.common_words(documents(spark, rows)) == ["и"]
+
+
 def made_up_text(rng, words, size):
     return " ".join(rng.choices(words, k=size))
 
