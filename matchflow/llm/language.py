@@ -9,6 +9,7 @@ all its windows.  Training and scoring use numpy only.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,15 +116,24 @@ def train(texts: list[bytes], labels: list[str], steps: int = 1500, seed: int =
     return model
 
 
+def _first_copies(batches):
+    """One row of each language and mark in a task, so that copies are not shuffled."""
+    seen = set()
+    for batch in batches:
+        keys = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+        fresh = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
+        yield batch.take(pa.array(fresh, pa.int64()))
+
+
 def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                  per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Train on at most ``per_language`` texts of each language, picked by a hash of the text.
 
-    Rows without a language or text don't count.
+    Copies of a text count once.  Rows without a language or text don't count.
     """
     known = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("_text"))
-    share = known.groupBy("lang").count().collect()
+    share = known.select("lang", "mark").distinct().groupBy("lang").count().collect()
     if not share:
         return train([], [])
     # A random cut keeps about twice the wanted number before the exact choice.
@@ -131,7 +141,8 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         F.lit(r["lang"]), F.lit(min(1.0, (2 * per_language + 50) / r["count"])))])
     close = known.filter(F.pmod("mark", F.lit(1_000_003)) < cuts[F.col("lang")] * 1_000_003)
     order = Window.partitionBy("lang").orderBy("mark", "_text")
-    rows = close.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).collect()
+    single = close.mapInArrow(_first_copies, close.schema).dropDuplicates(["lang", "mark"])
+    rows = single.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).collect()
     rows.sort(key=lambda r: (r.lang, r.mark, r._text))
     return train([r._text.encode() for r in rows], [r.lang for r in rows])
 

@@ -169,6 +169,13 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_language(frame.select("doc_id", "text"), nothing).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_language_training(spark, monkeypatch):
+    rows = [(i, f"text number {i}", "aa") for i in range(300)] + [(i, "copied text", "aa") for i in range(300, 20_000)]
+    monkeypatch.setattr(language, "train", lambda texts, labels: texts)
+    picked = language.fit_language(documents(spark, rows, "doc_id bigint, text string, lang string"), per_language=50)
+    assert len(picked) == len({*picked}) == 50
+
+
 def test_rates_meet_their_targets(spark):
     rng = random.Random(9)
     kinds = {"good": ["calm", "river", "stone"], "bad": ["buy", "now", "cheap"]}
