@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matchflow.llm.batches import free_name, map_texts
 from matchflow.llm.training import Adam, sigmoid
-from matchflow.llm.words import WordTable
+from matchflow.llm.words import PLAIN, WordTable
 
 HIDDEN = 8
 VECTOR = 12
@@ -29,16 +29,35 @@ BUCKETS = 1 << 13
 PER_CLASS = 1500
 MARKS = b".,;:!?\"'()[]"
 GRAMS = (3, 4)
+LONGEST = 64
+PIECE = 24
+
+
+def split_words(text: bytes | None) -> list[bytes]:
+    """Words between ASCII white space, A-Z in lower case.
+
+    One of over ``LONGEST`` bytes is mostly a sentence in a script without
+    spaces, or words joined by other marks.  It counts as the words between
+    such marks, and what is still long as overlapping pieces.
+    """
+    words = (text or b"").lower().split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [p for w in words for p in ([w] if len(w) <= LONGEST else _pieces(w))]
+
+
+def _pieces(word: bytes) -> list[bytes]:
+    parts = [p.encode() for p in PLAIN.findall(word.decode())] or [word]
+    return [p[i:i + PIECE] for p in parts
+            for i in ([0] if len(p) <= PIECE else range(0, len(p) - PIECE // 2, PIECE // 2))]
 
 
 def features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of each word and its character n-grams, in a row, and how many each word has.
 
-    Marks around a word don't count; of a word over 64 bytes, which is no
-    natural one, the two ends do.
+    Marks around a word don't count.
     """
     plain = [w.strip(MARKS) or w for w in words]
-    plain = [w if len(w) <= 64 else w[:32] + w[-32:] for w in plain]
     flat = np.frombuffer(b"^" + b"$^".join(plain) + b"$", np.uint8).astype(np.uint32)
     sizes = np.fromiter(map(len, plain), np.int64, len(plain)) + 2
     owner = np.repeat(np.arange(len(plain)), sizes)
@@ -185,7 +204,7 @@ class Scorer:
     def window_logits(self, texts: Iterable[bytes | None]) -> list[np.ndarray]:
         """The logits of all windows of each text; none for a text without words."""
         self.words.start_batch()
-        split = [(t or b"").lower().split() for t in texts]
+        split = [split_words(t) for t in texts]
         codes = self.words.lookup(chain.from_iterable(split))
         codes = np.split(codes, np.cumsum([len(x) for x in split])[:-1])
         starts = [np.array(windows(len(c)) if len(c) else [], np.int64) for c in codes]
@@ -222,7 +241,7 @@ def train(texts: list[bytes | None], labels: list[int], prior: float, epochs: in
     rng = np.random.default_rng(seed)
     model = ToxicityModel(seed)
     model.prior = prior
-    split = [(t or b"").lower().split() for t in texts]
+    split = [split_words(t) for t in texts]
     labels = np.asarray(labels)
     usable = np.array([i for i, s in enumerate(split) if s], int)
     if len({*labels[usable].tolist()}) < 2:

@@ -153,6 +153,20 @@ def test_toxicity_finds_unseen_forms_and_spares_the_rest(spark):
     assert left.columns == clashing.columns and 90 <= left.count() <= 112
 
 
+@pytest.mark.parametrize("sep", ["", "\u00a0", "—"])
+def test_toxicity_reads_all_of_texts_without_spaces(sep):
+    rng = random.Random(7)
+    plain = ["".join(rng.choices("山川木花水火土日月星", k=3)) for _ in range(200)]
+
+    def text(toxic):
+        words = rng.choices(plain, k=60)
+        return sep.join([*words[:30], *["悪罵"] * toxic, *words[30:]]).encode()
+
+    model = toxicity.train([text(i % 2) for i in range(400)], [i % 2 for i in range(400)], 0.5)
+    scores = toxicity.Scorer(model).scores([text(i % 2) for i in range(100)])
+    assert sum((s >= 0.5) == i % 2 for i, s in enumerate(scores)) >= 95
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(8)
     words = {"aa": ["thing", "whale", "other", "shown"], "bb": ["über", "straße", "nicht", "schön"], "cc": ["año", "llamar", "niño"]}
