@@ -21,6 +21,11 @@ def sum_rows(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(rows, np.cumsum(sizes) - sizes) / np.sqrt(sizes)[:, None].astype(np.float32)
 
 
+def random_window(sequence, rng: np.random.Generator):
+    start = int(rng.integers(max(1, len(sequence) - SPAN // 2)))
+    return sequence[start:start + SPAN + 1]
+
+
 class AttentionModel:
     """One attention layer with relative position weights over ``ids`` vectors."""
 
@@ -46,15 +51,29 @@ class AttentionModel:
         rng, adam = np.random.default_rng(seed), Adam(self.weights, 0.01)
         for step in range(steps):
             adam.rate = 0.01 * (1 - 0.95 * step / steps)
-            words, known = np.zeros((32, SPAN + 1), np.int64), np.zeros((32, SPAN + 1), bool)
-            for i, c in enumerate(rng.integers(len(sequences), size=32)):
-                start = int(rng.integers(max(1, len(sequences[c]) - SPAN // 2)))
-                piece = sequences[c][start:start + SPAN + 1]
-                words[i, :len(piece)], known[i, :len(piece)] = piece, True
-            used, at = np.unique(words[:, :-1], return_inverse=True)
-            ids = [spelled[w] for w in used]
-            adam.update(self._gradients(np.concatenate(ids), np.array([len(x) for x in ids]),
-                                        at.reshape(32, SPAN), word_class[words[:, 1:]], known[:, 1:]))
+            chosen = [sequences[c] for c in rng.integers(len(sequences), size=32)]
+            self.step(adam, [random_window(s, rng) for s in chosen], spelled, word_class)
+
+    def step(self, adam: Adam, windows: list[np.ndarray], spelled: list[np.ndarray], word_class: np.ndarray) -> None:
+        """One gradient step on windows of up to ``SPAN + 1`` word numbers."""
+        words, known = np.zeros((len(windows), SPAN + 1), np.int64), np.zeros((len(windows), SPAN + 1), bool)
+        for i, piece in enumerate(windows):
+            words[i, :len(piece)], known[i, :len(piece)] = piece, True
+        used, at = np.unique(words[:, :-1], return_inverse=True)
+        ids = [spelled[w] for w in used]
+        adam.update(self._gradients(np.concatenate(ids), np.array([len(x) for x in ids]),
+                                    at.reshape(-1, SPAN), word_class[words[:, 1:]], known[:, 1:]))
+
+    def rows(self) -> np.ndarray:
+        """All weights in a row, as a table of ``WIDTH`` columns filled up with zeros."""
+        flat = np.concatenate([w.ravel() for w in self.weights.values()])
+        return np.append(flat, np.zeros(-len(flat) % WIDTH, np.float32)).reshape(-1, WIDTH)
+
+    def set_rows(self, rows: np.ndarray) -> None:
+        flat, at = rows.astype(np.float32).ravel(), 0
+        for name, w in self.weights.items():
+            self.weights[name] = flat[at:at + w.size].reshape(w.shape).copy()
+            at += w.size
 
     def _gradients(self, ids, sizes, at, target, known) -> dict[str, np.ndarray]:
         w, scale = self.weights, np.float32(WIDTH**-0.5)

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from matchflow.llm import language, mixing, spotsigs, toxicity
+from matchflow.llm.attention import AttentionModel
 from matchflow.llm.language_model import fit_language_model, score_texts, split_words
 from matchflow.llm.ordering import in_id_order
 from matchflow.llm.rans import FrequencyTable, decode, decode_segment, encode, segments
@@ -224,5 +225,17 @@ def test_text_scores_match_counts_and_beat_word_frequency(spark):
     assert sum(got[i].score for i in range(20)) > sum(got[i].base_score for i in range(20))
 
 
+def test_texts_outside_the_sample_train_the_language_model(spark):
+    rng = random.Random(11)
+    tongues = [["".join(rng.choices(letters, k=5)) for _ in range(60)] for letters in ("lmnoa", "жзикл")]
+    rows = [(i, made_up_text(rng, tongues[i == 77], 90)) for i in range(400)]
+    model, _ = fit_language_model(documents(spark, rows), tokenizer_file(), sample_docs=5)
+    ids, _ = SubwordEncoder(tokenizer_file()).chunk_ids(rows[77][1].split())
+    rare = np.unique(ids)
+    start = AttentionModel(len(model.network.weights["ids"]), model.end_class + 1).weights["ids"]
+    assert (model.network.weights["ids"][rare] != start[rare]).any(1).mean() > 0.5
+    assert (np.ptp(model.topics[:, rare], axis=0) > 0.1).all()
+
+
 def test_crc_of_ids_is_what_zlib_gives(spark):
     assert spark.sql("select crc32(cast('12' as binary)) c").first().c == zlib.crc32(b"12")
