@@ -8,6 +8,8 @@ import numpy as np
 class Adam:
     """Gradient steps with per-weight rates."""
 
+    BLOCK = 2048
+
     def __init__(self, weights: dict[str, np.ndarray], rate: float) -> None:
         self.weights, self.rate, self.step = weights, rate, 0
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
@@ -17,10 +19,13 @@ class Adam:
         self.step += 1
         scale = self.rate * np.sqrt(1 - 0.999**self.step) / (1 - 0.9**self.step)
         for name, g in gradients.items():
-            mean, square = self.mean[name], self.square[name]
-            mean += 0.1 * (g - mean)
-            square += 0.001 * (g * g - square)
-            self.weights[name] -= (scale * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+            parts = self.weights[name], self.mean[name], self.square[name], g
+            # Small blocks stay in the processor's cache.
+            for at in range(0, len(g), self.BLOCK):
+                weight, mean, square, own = (x[at:at + self.BLOCK] for x in parts)
+                mean += 0.1 * (own - mean)
+                square += 0.001 * (own * own - square)
+                weight -= (scale * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
