@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
                "string": pa.string(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64()),
                "array<bigint>": pa.list_(pa.int64()),
-               "array<binary>": pa.list_(pa.binary())}
+               "array<binary>": pa.list_(pa.binary()),
+               "array<struct<start:bigint,length:bigint,period:bigint>>": pa.list_(pa.struct(
+                   [("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))}
 
 # Stands for a missing id wherever ids are ordered: it sorts before all others.
 NO_ID = -(2**63)
