@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import decontaminate, language, line_dedup, mixing, perspectives, simhash, spotsigs, toxicity
+from matchflow.llm import (decontaminate, language, line_dedup, mixing, multi_index, perspectives, simhash,
+                           spotsigs, toxicity)
 from matchflow.llm.batches import read_table, remainder
 from matchflow.llm.language_model import fit_language_model, score_texts
 from matchflow.llm.ordering import in_id_order
@@ -148,3 +149,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_language(docs.filter(~held_out))
     return language.identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each embedding to those of cosine 0.95 or more, and the smallest id of its group."""
+    return multi_index.link_vectors(read_table(spark, data_dir, "embeddings"))
