@@ -15,6 +15,8 @@ bounded windows compute without producing the doubled or joined rows:
 * home form: the sum of ``v`` over the home team's previous 2 home
   matches over ``min(2k, 5)``; away form: over the away team's previous 3
   away matches.  ``k`` counts previous matches in that role; 1.5 if 0.
+  :func:`form_literal` also counts matches of a team against itself, which
+  the other features leave out; both rows of such a match are the team's.
 * rest: days since the previous match in the same role; 7 if none.
 * ``block``: the team's last 20 (or fewer) earlier scores, oldest first;
   ``[0]`` on its first rated match.  Rating: concatenate the blocks of the
@@ -94,10 +96,33 @@ def literal_sides(staged: DataFrame, rating_since: dt.date = HISTORY_SINCE,
             .withColumn("rating", value).drop("block", "blocks"))
 
 
-def form_literal(staged: DataFrame) -> DataFrame:
-    """``fixture_id, home_form, away_form`` in literal mode."""
-    folded = feat.fold_sides(literal_sides(staged), ("form",), per_match=())
-    return folded.select("fixture_id", "home_form", "away_form")
+def form_literal(staged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``fixture_id, home_form, away_form`` of every staged match in literal mode.
+
+    The frame of 5 doubled rows covers the previous two matches in the role
+    and the away row of the one before.
+    """
+    timeline = dense_sequence(feat.team_timeline(staged), ["match_date", "fixture_id", "side"], ["team"], name="team_seq")
+    tagged, w = chunked(timeline, ["team"], "team_seq", 2, chunk_rows)
+
+    def value(back: int):
+        earlier = F.lag("outcome", back).over(w)
+        return F.when(F.col("team_seq") == back, F.lit(0)).when(earlier == 0, F.lit(1)).otherwise(F.lit(3))
+
+    # In a match against itself a team's home row comes just before its away row.
+    after_home = F.when(F.col("outcome") == 0, F.lit(1)).otherwise(F.lit(3))
+    own, itself, home = value(1), F.col("team") == F.col("opponent"), F.col("side") == 0
+    valued = drop_context(tagged.select(
+        *tagged.columns,
+        F.when(home, own).when(itself, value(2)).otherwise(F.lit(0)).alias("v_home"),
+        F.when(~home, own).when(itself, after_home).otherwise(F.lit(0)).alias("v_away")))
+    tagged, w = chunked(_role_sequence(valued), ["team", "side"], "role_seq", 3, chunk_rows)
+    recent = F.sum(F.col("v_home") + F.col("v_away")).over(w.rowsBetween(-2, -1))
+    total = recent + F.coalesce(F.lag("v_away", 3).over(w), F.lit(0))
+    rows = F.least(F.lit(2) * (F.col("role_seq") - 1), F.lit(FORM_FRAME)).cast("double")
+    sides = drop_context(tagged.select(*tagged.columns, F.when(
+        F.col("role_seq") == 1, F.lit(FORM_DEFAULT)).otherwise(total.cast("double") / rows).alias("form")))
+    return feat.fold_sides(sides, ("form",), per_match=()).select("fixture_id", "home_form", "away_form")
 
 
 def rest_days_literal(staged: DataFrame) -> DataFrame:

@@ -56,3 +56,29 @@ def test_features_match_the_model(spark, seed):
         else:
             assert (rating[fid].home_rating, rating[fid].away_rating) == pytest.approx((home[2], away[2]))
     assert max(sum(t in m[2:4] for m in matches) for t in "ABCD") > 60
+
+
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 4])
+def test_form_counts_matches_of_a_team_against_itself(spark, chunk_rows):
+    rng, day = random.Random(8), dt.datetime(2001, 1, 1)
+    matches = []
+    for fid in rng.sample(range(1000), 120):
+        day += dt.timedelta(days=rng.choice([0, 1]))
+        matches.append((fid, day, rng.choice("ABC"), rng.choice("ABC"), rng.randint(0, 2)))
+    entries, last, wanted = {}, {}, {}
+    for fid, _, home, away, outcome in sorted(matches, key=lambda m: (m[1], m[0])):
+        found = []
+        for side, team in enumerate((home, away)):
+            frame = entries.get((team, side), [])[-5:]
+            found.append(sum(v for t, v in frame if t == team) / len(frame) if frame else 1.5)
+        wanted[fid] = found
+        rows = []
+        for team in (home, away):
+            rows.append((team, 0 if team not in last else 1 if last[team] == 0 else 3))
+            last[team] = outcome
+        for side, team in enumerate((home, away)):
+            entries.setdefault((team, side), []).extend(rows)
+    staged = spark.createDataFrame([(f, d, h, a, 0, 0, o, "x") for f, d, h, a, o in matches], schemas.STAGED_MATCHES)
+    got = {r.fixture_id: [r.home_form, r.away_form] for r in literal.form_literal(staged, chunk_rows).collect()}
+    assert got.keys() == wanted.keys()
+    assert all(got[f] == pytest.approx(wanted[f]) for f in wanted)
