@@ -16,7 +16,7 @@ from matchflow.functions.dates import ntz
 from matchflow.jobs import inputs
 from matchflow.jobs.staging import HISTORY_CTE
 from matchflow.operators.running import running_sum
-from matchflow.plans import ingest
+from matchflow.plans import history, ingest
 from matchflow.session import run_dir, stage_table
 from matchflow.sources import tables
 from matchflow.sources.fixtures import (fixture_records, flatten_fixtures as _flatten,
@@ -390,6 +390,29 @@ SELECT (SELECT count(*) FROM history) AS history_rows,
             ELSE (SELECT count(*) FROM batch) END AS season_rows"""
 
 
+def fixture_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kickoff, status and score of every fixture with the time each was valid, corrections marked."""
+    return history.fixture_history(_records(spark, data_dir))
+
+
+FIXTURE_HISTORY_SQL = "WITH" + RECORDS_CTE + """,
+told AS (
+  SELECT *, row(date, home_team, away_team, status, home_goals, away_goals) AS state
+  FROM stored WHERE loadable
+  QUALIFY row_number() OVER (PARTITION BY fixture_id, updated_at ORDER BY page_id DESC, position DESC) = 1
+),
+compared AS (
+  SELECT *, row_number() OVER by_time AS nth, lag(state) OVER by_time AS before, lag(status) OVER by_time AS was,
+         lag(home_goals) OVER by_time AS home_was, lag(away_goals) OVER by_time AS away_was
+  FROM told WINDOW by_time AS (PARTITION BY fixture_id ORDER BY updated_at)
+)
+SELECT fixture_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY fixture_id ORDER BY updated_at) AS valid_to,
+       date AS kickoff, home_team, away_team, status, home_goals, away_goals,
+       coalesce(status = 'FT' AND was = 'FT', false)
+         AND (home_goals IS DISTINCT FROM home_was OR away_goals IS DISTINCT FROM away_was) AS corrected
+FROM compared WHERE nth = 1 OR state IS DISTINCT FROM before"""
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unresolved quarantined payloads re-examined under the current rules.
 
