@@ -1,10 +1,13 @@
 """Publishing the staging view and the two marts, and reading layers back.
 
 A build registers the staged matches as the ``stg_matches`` view and
-rebuilds both marts completely from it.  The per-side window features that
-both marts need are computed once and written to the shared folder, and
-each mart is published as a new snapshot, so a rebuild never overwrites a
-table while something reads it.
+rebuilds both marts completely from it.  The state of both teams before each
+match, which both marts need, is computed once and published as
+``team_sides``.  Every layer is published as a new snapshot, so a rebuild
+never overwrites a table while something reads it.
+
+After a live load, :func:`refresh_layers` brings the layers up to date by
+computing only what the changed matches can reach.
 """
 
 from __future__ import annotations
@@ -14,9 +17,11 @@ from pyspark.sql import functions as F
 
 from matchflow.jobs import inputs
 from matchflow.jobs.features import MATCH_FEATURES_SQL
-from matchflow.jobs.ingest import upsert_live_matches
+from matchflow.jobs.ingest import LIVE_RUN_AT, run_live_update, seed_live_table
+from matchflow.operators.joins import split_by_keys
 from matchflow.plans import features as feat
-from matchflow.plans.staging import staged_matches
+from matchflow.plans import refresh
+from matchflow.plans.staging import HISTORICAL, conform_staging
 from matchflow.session import run_dir, stage_table
 from matchflow.sources import tables
 
@@ -27,7 +32,7 @@ LAYERS = (("stg_matches", "view"), ("mart_elo_ratings", "table"),
 def build_layers(spark: SparkSession, root: str, staged: DataFrame) -> DataFrame:
     """Publish the staging view and rebuild both marts; returns rows per layer."""
     view = tables.materialize(staged, root, "stg_matches", "view")
-    sides = stage_table(feat.side_features(view), "sides")
+    sides = tables.materialize(feat.side_features(view), root, "team_sides", "table")
     ratings = tables.materialize(feat.ratings_from_sides(sides), root, "mart_elo_ratings",
                                  "table")
     features = tables.materialize(feat.features_from_sides(sides), root,
@@ -68,18 +73,49 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         "fixture_id", "row.*", "change")
 
 
+def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Bring all layers under ``root`` up to date with its live table; returns the feature rows that changed.
+
+    The result equals a full rebuild.  Staging is published last, and what
+    has changed is read off it, so a refresh that was stopped is run again.
+    """
+    staged = tables.read_layer(spark, root, "stg_matches")
+    history, before = staged.filter(F.col("data_source") == HISTORICAL), staged.filter(F.col("data_source") != HISTORICAL)
+    now = conform_staging(tables.read_layer(spark, root, "live_matches"))
+    changes = stage_table(refresh.changed_matches(before, now), "changed-matches")
+    clash = split_by_keys(history.select("fixture_id"), changes.filter("is is not null").select("fixture_id"))[0].first()
+    if clash is not None:
+        raise ValueError(f"fixture_id is not unique among staged matches: {clash.fixture_id}")
+
+    sides = tables.read_layer(spark, root, "team_sides")
+    moved = stage_table(refresh.affected_sides(sides, changes).select(*sides.columns), "affected-sides")
+    touched = stage_table(moved.select("fixture_id").union(changes.select("fixture_id")).distinct(), "affected-fixtures")
+    kept = split_by_keys(sides, changes.select("fixture_id"))[1]
+    kept = split_by_keys(kept, moved.select("fixture_id", "side"))[1]
+    sides = tables.materialize(kept.unionByName(moved), root, "team_sides", "table")
+
+    affected = split_by_keys(sides, touched)[0]
+    changed = None
+    for name, build in (("mart_elo_ratings", feat.ratings_from_sides), ("mart_model_features", feat.features_from_sides)):
+        old, same = split_by_keys(tables.read_layer(spark, root, name), touched)
+        new = stage_table(build(affected), "affected-rows")
+        changed = stage_table(feature_changes(old, new), "feature-changes")
+        tables.materialize(same.unionByName(new), root, name, "table")
+    tables.materialize(history.unionByName(now), root, "stg_matches", "view")
+    return changed
+
+
 def live_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows that the landed live pages add, change or remove.
 
-    Loads the pages into the stored live table, rebuilds both marts from it
-    and compares the feature table with the one before.
+    Builds the layers once, loads the pages into the stored live table and
+    refreshes what the load touched.
     """
     root = run_dir(spark, "warehouse")
-    history = inputs.history(spark, data_dir)
-    build_layers(spark, root, staged_matches(history, inputs.live(spark, data_dir)))
-    old = tables.read_layer(spark, root, "mart_model_features")
-    build_layers(spark, root, staged_matches(history, upsert_live_matches(spark, data_dir)))
-    return feature_changes(old, tables.read_layer(spark, root, "mart_model_features"))
+    seed_live_table(spark, root, data_dir)
+    build_layers(spark, root, inputs.staged(spark, data_dir))
+    run_live_update(spark, root, inputs.fixture_pages(spark, data_dir), LIVE_RUN_AT)
+    return refresh_layers(spark, root)
 
 
 READ_LAYER_SQL = MATCH_FEATURES_SQL

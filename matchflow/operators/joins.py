@@ -32,3 +32,14 @@ def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str],
         cond = c if cond is None else cond & c
     joined = big.join(renamed, cond, how)
     return joined.drop(*[f"_lk_{k}" for k in keys])
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` that ``keys`` holds, and the others, by all columns of ``keys``.
+
+    ``keys`` has distinct rows.  Up to ``row_limit`` of them are broadcast,
+    and then ``df`` is not shuffled.
+    """
+    if keys.count() <= row_limit:
+        keys = F.broadcast(keys)
+    return df.join(keys, keys.columns, "left_semi"), df.join(keys, keys.columns, "left_anti")

@@ -79,7 +79,14 @@ def side_features(staged: DataFrame, form_n: int = FORM_MATCHES,
     ``form_matches``, ``days_rest`` (NULL with none), ``mean_score`` over
     rated matches, ``rating_matches`` and ``rating`` (unrounded).
     """
-    timeline = team_sequence(team_result(team_timeline(distinct_sides(staged), keep)))
+    return team_state(team_result(team_timeline(distinct_sides(staged), keep)), form_n, rating_n,
+                      rating_since, chunk_rows)
+
+
+def team_state(timeline: DataFrame, form_n: int = FORM_MATCHES, rating_n: int = RATING_MATCHES,
+               rating_since: dt.date = HISTORY_SINCE, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Timeline rows with results, and each team's state before them (see :func:`side_features`)."""
+    timeline = team_sequence(timeline)
     tagged, w = chunked(timeline, ["team"], "team_seq", max(form_n, rating_n), chunk_rows)
     rated_score = F.when(F.col("match_date") >= since(rating_since), F.col("score"))
     form_frame = w.rowsBetween(-form_n, -1)

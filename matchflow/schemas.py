@@ -60,6 +60,12 @@ STAGED_MATCHES = schema_of(
     "away_team STRING, home_goals INT, away_goals INT, outcome INT, "
     "data_source STRING")
 
+# One row per match and team: what happened, and the team's state before it.
+TEAM_SIDES = schema_of(
+    "fixture_id BIGINT, side INT, team STRING, opponent STRING, match_date TIMESTAMP_NTZ, "
+    "outcome INT, home_team STRING, away_team STRING, home_goals INT, away_goals INT, "
+    "data_source STRING, points INT, score DOUBLE, form DOUBLE, days_rest BIGINT, rating DOUBLE")
+
 RATINGS = schema_of(
     "fixture_id BIGINT, home_elo DOUBLE, away_elo DOUBLE, elo_diff DOUBLE")
 
@@ -99,6 +105,7 @@ LAYERS = {
     "quarantine": QUARANTINE,
     "audit_log": AUDIT_LOG,
     "stg_matches": STAGED_MATCHES,
+    "team_sides": TEAM_SIDES,
     "mart_elo_ratings": RATINGS,
     "mart_model_features": FEATURES,
     "runs": RUNS,
