@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.jobs import inputs
-from matchflow.jobs.features import MATCH_FEATURES_SQL
-from matchflow.jobs.ingest import LIVE_RUN_AT, run_live_update, seed_live_table
+from matchflow.jobs.features import MATCH_FEATURES_SQL, SIDES_CTE
+from matchflow.jobs.ingest import LIVE_RUN_AT, UPSERT_CTE, run_live_update, seed_live_table
 from matchflow.operators.joins import split_by_keys
 from matchflow.plans import features as feat
 from matchflow.plans import refresh
-from matchflow.plans.staging import HISTORICAL, conform_staging
+from matchflow.plans.staging import HISTORICAL, conform_staging, staged_matches
 from matchflow.session import run_dir, stage_table
 from matchflow.sources import tables
 
@@ -105,6 +105,15 @@ def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     return changed
 
 
+def update_layers(spark: SparkSession, root: str) -> None:
+    """Bring the layers in line with the raw tables under ``root``: built once, refreshed from then on."""
+    if tables.current_version(spark, root, "stg_matches") is None:
+        build_layers(spark, root, staged_matches(tables.read_layer(spark, root, "historical_matches"),
+                                                 tables.read_layer(spark, root, "live_matches")))
+    else:
+        refresh_layers(spark, root)
+
+
 def live_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows that the landed live pages add, change or remove.
 
@@ -119,3 +128,13 @@ def live_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 READ_LAYER_SQL = MATCH_FEATURES_SQL
+LIVE_FEATURE_REFRESH_SQL = "WITH old AS (" + MATCH_FEATURES_SQL + "),\nnew AS (WITH" + UPSERT_CTE + "," + SIDES_CTE.replace(
+    "FROM live_matches", "FROM upserted") + """
+SELECT * FROM features)
+SELECT new.*, CASE WHEN old.fixture_id IS NULL THEN 'added' ELSE 'changed' END AS change
+FROM new LEFT JOIN old USING (fixture_id)
+WHERE old.fixture_id IS NULL OR (round(old.home_form - new.home_form, 9), round(old.away_form - new.away_form, 9),
+  old.home_days_rest - new.home_days_rest, old.away_days_rest - new.away_days_rest, round(old.elo_diff - new.elo_diff, 9)) <> (0, 0, 0, 0, 0)
+  OR (old.match_date, old.home_team, old.away_team, old.outcome) <> (new.match_date, new.home_team, new.away_team, new.outcome)
+UNION ALL
+SELECT old.*, 'removed' FROM old ANTI JOIN new USING (fixture_id)"""

@@ -20,6 +20,7 @@ may be dropped for lateness.  The checkpoint holds only the file offsets
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,12 +134,13 @@ def live_changes(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, table_dir(root, CHANGES), schema)
 
 
-def merge_changes(spark: SparkSession, root: str) -> DataFrame:
+def merge_changes(spark: SparkSession, root: str, then: Callable[[], object] | None = None) -> DataFrame:
     """Bring what the stream wrote since the last merge into the stored live table.
 
-    Run it between runs of the stream.  Returns the stored table.  How far it
-    got is noted after the new snapshot is published, and merging a change
-    again alters nothing, so an interrupted merge is simply run again.
+    Run it between runs of the stream.  Returns the stored table.  ``then``
+    updates what is built from that table.  Only after both is it noted how
+    far the merge got, and merging a change again alters nothing, so an
+    interrupted merge is simply run again.
     """
     done = _read(spark, table_dir(root, MERGED), _BATCH).agg(F.max("batch")).first()[0]
     stored = read_snapshot(spark, root, "live_matches")
@@ -147,6 +149,8 @@ def merge_changes(spark: SparkSession, root: str) -> DataFrame:
     if newest is None:
         return stored
     merged = publish_snapshot(ingest.upsert_matches(stored, changes), root, "live_matches")
+    if then is not None:
+        then()
     spark.createDataFrame([(newest,)], _BATCH).write.mode("append").parquet(table_dir(root, MERGED))
     return merged
 

@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+
+from matchflow.jobs import layers
 from matchflow.jobs.inputs import table_path
 from matchflow.plans import ingest
 from matchflow.plans.staging import conform_staging
@@ -92,6 +95,48 @@ def test_merged_changes_reach_the_stored_tables_once(spark):
     assert sorted(r.updated for r in tables.read_layer(spark, root, "audit_log").collect()) == [1, 1]
 
 
+def test_a_merge_stopped_at_any_step_is_run_again(spark, monkeypatch):
+    root = run_dir(spark, "test-stops")
+    landing, checkpoint = f"{root}/landing", f"{root}/_checkpoint"
+    tables.publish_snapshot(builders.live(spark, [("1", T0, "X", "Y", 0, 0, "FT", "FIFA World Cup 2026")]), root, "live_matches")
+    layers.update_layers(spark, root)
+    _land(spark, landing, builders.pages(spark, [
+        (1, 2026, 1, T0, [record(fid=1, goals=(2, 0)), record(fid=5, goals=(1, 0)), record(fid=6, drop=("goals",))])]), "a")
+    _run(live.stream_live_updates, spark, landing, root, checkpoint)
+
+    publish, left = tables.publish_snapshot, []
+
+    def failing(*args, **kwargs):
+        if not left:
+            raise OSError("stopped for the test")
+        left.pop()
+        return publish(*args, **kwargs)
+
+    # The merge publishes the live table and four layers; it is stopped before each of them.
+    monkeypatch.setattr(tables, "publish_snapshot", failing)
+    monkeypatch.setattr(live, "publish_snapshot", failing)
+    for steps in range(5):
+        left[:] = [None] * steps
+        with pytest.raises(OSError, match="stopped"):
+            live.merge_changes(spark, root, then=lambda: layers.update_layers(spark, root))
+    left[:] = [None] * 5
+    live.merge_changes(spark, root, then=lambda: layers.update_layers(spark, root))
+    monkeypatch.undo()
+
+    assert not left
+    later, fresh = spark.newSession(), run_dir(spark, "test-fresh")
+    tables.publish_snapshot(tables.read_layer(spark, root, "live_matches"), fresh, "live_matches")
+    layers.update_layers(spark, fresh)
+    for name in ("stg_matches", "mart_elo_ratings", "mart_model_features", "team_sides"):
+        rows = sorted(map(tuple, tables.read_layer(later, root, name).collect()))
+        assert rows == sorted(map(tuple, tables.read_layer(spark, fresh, name).collect())), name
+        assert {r[0] for r in rows} == {1, 5}
+    assert tables.read_layer(later, root, "quarantine").count() == 1
+    versions = [tables.current_version(spark, root, n) for n in ("live_matches", "stg_matches")]
+    live.merge_changes(spark, root, then=lambda: layers.update_layers(spark, root))
+    assert [tables.current_version(spark, root, n) for n in ("live_matches", "stg_matches")] == versions
+
+
 def test_stream_totals_survive_restart(spark):
     root = run_dir(spark, "test-totals")
     landing, checkpoint = f"{root}/landing", f"{root}/_checkpoint"
