@@ -143,7 +143,8 @@ def rating_literal(staged: DataFrame) -> DataFrame:
     return ratings_from_literal_sides(literal_sides(staged))
 
 
-def _rounded(r: DataFrame) -> DataFrame:
+def rounded_ratings(r: DataFrame) -> DataFrame:
+    """The ratings table from unrounded ratings."""
     return r.select("fixture_id", round1(F.col("home_rating")).alias("home_elo"),
                     round1(F.col("away_rating")).alias("away_elo"),
                     round1(F.col("home_rating") - F.col("away_rating")).alias("elo_diff"))
@@ -151,12 +152,16 @@ def _rounded(r: DataFrame) -> DataFrame:
 
 def match_ratings_literal(staged: DataFrame) -> DataFrame:
     """The ratings table in literal mode, one row per rated match."""
-    return _rounded(rating_literal(staged))
+    return rounded_ratings(rating_literal(staged))
 
 
 def match_features_literal(staged: DataFrame, start: dt.date = FEATURES_SINCE) -> DataFrame:
     """The feature table in literal mode."""
-    sides = literal_sides(staged)
+    return features_from_literal_sides(literal_sides(staged), start)
+
+
+def features_from_literal_sides(sides: DataFrame, start: dt.date = FEATURES_SINCE) -> DataFrame:
+    """The feature table in literal mode from the rows of :func:`literal_sides`."""
     folded = feat.fold_sides(sides, ("form", "days_rest", "rating"),
                              per_match=("match_date", "outcome", "data_source"))
     rated = F.col("match_date") >= since(HISTORY_SINCE)

@@ -67,15 +67,20 @@ def holdout_metrics(scored: DataFrame, digits: int | None = None) -> DataFrame:
                       loss.alias("log_loss"))
 
 
-def metrics_by_year(scored: DataFrame) -> DataFrame:
-    """Rows, accuracy and log loss of scored rows per calendar year of match_date."""
+def metrics_by(scored: DataFrame, *keys: str | Column) -> DataFrame:
+    """Rows, accuracy and log loss of scored rows for each value of ``keys``."""
     pred = predicted_code(F.col("p_draw"), F.col("p_home"), F.col("p_away"))
-    return scored.groupBy(F.year("match_date").alias("year")).agg(
+    return scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((pred == F.col("outcome")).cast("double")).alias("accuracy"),
         F.avg(-clipped_log(true_class_probability(F.col("outcome")))).alias("log_loss"))
 
 
+def metrics_by_year(scored: DataFrame) -> DataFrame:
+    """Rows, accuracy and log loss of scored rows per calendar year of match_date."""
+    return metrics_by(scored, F.year("match_date").alias("year"))
+
+
 def time_split(features: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add ``seq`` (oldest first) and ``split``: the first floor(fraction n) train."""
     numbered = dense_sequence(features, ["match_date", "fixture_id"], name="seq")
