@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.jobs import inputs
-from matchflow.jobs.features import SIDES_CTE, feature_table, match_features
-from matchflow.plans import explore, scoring
+from matchflow.jobs.features import SIDES_CTE, feature_table
+from matchflow.plans import explore, monitoring, scoring
 from matchflow.plans import features as feat
-from matchflow.session import stage_table
-
-
+from matchflow.session import run_dir, stage_table
+from matchflow.sources import tables
 
 # DuckDB: the feature table, its newest slice and the rule-based probabilities.
 RECENT_CTE = SIDES_CTE + """,
@@ -34,6 +33,11 @@ predicted AS (
 )"""
 
 
+def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows without publishing them, for jobs that read a few columns once."""
+    return feat.match_features(inputs.staged(spark, data_dir))
+
+
 def newest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of the 1,000 newest matches, from their teams' last matches only."""
     staged = explore.newest_with_history(inputs.staged(spark, data_dir))
@@ -116,7 +120,7 @@ FROM binned GROUP BY feature, bin, lo, hi"""
 
 def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and date range of the training table."""
-    return explore.training_profile(match_features(spark, data_dir))
+    return explore.training_profile(current_features(spark, data_dir))
 
 
 TRAINING_PROFILE_SQL = "WITH" + RECENT_CTE + """
@@ -126,10 +130,17 @@ FROM features"""
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles and quartiles of form and strength difference."""
-    return explore.approx_quantiles(match_features(spark, data_dir),
+    return explore.approx_quantiles(current_features(spark, data_dir),
                                     ["home_form", "away_form", "elo_diff"])
 
 
+def monitor_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, teams and feature quantiles over rolling years, from stored monthly summaries alone."""
+    root = run_dir(spark, "warehouse")
+    tables.publish_snapshot(monitoring.monthly_summaries(current_features(spark, data_dir)), root, "monthly_summaries")
+    return monitoring.rolling_monitor(tables.read_layer(spark, root, "monthly_summaries"))
+
+
 def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct team names per tournament in the results file."""
     return explore.approx_distinct_teams(inputs.results(spark, data_dir))
@@ -137,7 +148,7 @@ def approx_distinct_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input vector (as an array) and label for every feature row."""
-    features = match_features(spark, data_dir)
+    features = current_features(spark, data_dir)
     return features.select(
         "fixture_id",
         F.array(*[F.col(c).cast("double") for c in ("home_form", "away_form",
@@ -163,7 +174,7 @@ TIME_SPLIT_SQL = "WITH" + RECENT_CTE + "\nSELECT fixture_id, seq, split FROM spl
 
 def predict_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely outcome from rule-based probabilities on every feature row."""
-    scored = scoring.rating_gap_probabilities(match_features(spark, data_dir))
+    scored = scoring.rating_gap_probabilities(current_features(spark, data_dir))
     return scoring.predict_outcome(scored).select(
         "fixture_id", "prediction", "p_draw", "p_home", "p_away")
 

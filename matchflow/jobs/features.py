@@ -330,7 +330,7 @@ SELECT fixture_id, side, team, 1, NULL, NULL FROM seq WHERE k = 1"""
 
 def feature_summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly volume, mean features and outcome mix of the feature table."""
-    features = match_features(spark, data_dir)
+    features = feat.match_features(inputs.staged(spark, data_dir))
     return features.groupBy(F.year("match_date").alias("year")).agg(
         F.count(F.lit(1)).alias("matches"),
         F.avg("home_form").alias("mean_home_form"),

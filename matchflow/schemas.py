@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql.types import (BooleanType, DataType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (BinaryType, BooleanType, DataType, DateType, DoubleType, IntegerType, LongType,
                                MapType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 _TYPES: dict[str, DataType] = {
     "STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(),
     "DOUBLE": DoubleType(), "BOOLEAN": BooleanType(), "TIMESTAMP_NTZ": TimestampNTZType(),
+    "DATE": DateType(), "BINARY": BinaryType(),
     "MAP<STRING, STRING>": MapType(StringType(), StringType()),
 }
 
@@ -75,6 +76,10 @@ FEATURES = schema_of(
     "home_days_rest BIGINT, away_days_rest BIGINT, elo_diff DOUBLE, "
     "outcome INT, data_source STRING")
 
+# Mergeable summaries of one calendar month of the feature table.
+MONTHLY_SUMMARIES = schema_of(
+    "month DATE, matches BIGINT, teams BINARY, home_form BINARY, away_form BINARY, elo_diff BINARY")
+
 # Model runs.
 RUNS = schema_of(
     "experiment STRING, run_at TIMESTAMP_NTZ, params MAP<STRING, STRING>, "
@@ -108,5 +113,6 @@ LAYERS = {
     "team_sides": TEAM_SIDES,
     "mart_elo_ratings": RATINGS,
     "mart_model_features": FEATURES,
+    "monthly_summaries": MONTHLY_SUMMARIES,
     "runs": RUNS,
 }
