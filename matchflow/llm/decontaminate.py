@@ -4,11 +4,15 @@ An item that occurs with at most ``k`` edits has at least one of ``k + 1``
 disjoint pieces unchanged.  An automaton over all pieces finds those in one
 pass over a text; each hit marks a window that Myers' bit-parallel edit
 distance confirms or rejects.
+
+A short item can be part of any sentence by chance, so it counts only where it
+is a whole line or sentence.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -22,6 +26,8 @@ from matchflow.llm.batches import free_name, map_texts
 ERROR_RATE = 0.05
 MIN_CHARS = 24
 BLOCK_CHARS = 8_000_000
+SENTENCE_END = re.compile(r"(?<=[.!?。！？])\s*")
+END_MARKS = " .!?。！？"
 
 
 def normal(text: str) -> str:
@@ -55,14 +61,23 @@ def best_match(pattern: str, text: str, limit: int) -> tuple[int, int] | None:
     return best if best[0] <= limit else None
 
 
+def bare(text: str) -> str:
+    """A normalised line or sentence without its end marks, unless it has nothing else."""
+    return text.strip(END_MARKS) or text
+
+
 class Matcher:
-    """Finds normalised items in normalised texts."""
+    """Finds normalised items in texts; those under ``min_chars`` only as a whole line or sentence."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float) -> None:
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int = MIN_CHARS) -> None:
         self.items = items
+        self.short: dict[str, list[int]] = {}
         self.budget = [math.floor(len(t) * error_rate) for _, t in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text) in enumerate(items):
+            if len(text) < min_chars:
+                self.short.setdefault(bare(text), []).append(n)
+                continue
             edges = [len(text) * i // (self.budget[n] + 1) for i in range(self.budget[n] + 2)]
             for a, b in zip(edges, edges[1:], strict=False):
                 pieces.setdefault(text[a:b], []).append((n, a))
@@ -72,11 +87,15 @@ class Matcher:
         if pieces:
             self.automaton.make_automaton()
 
-    def find(self, text: str) -> list[tuple[int, int, int]]:
-        """``(item, end, distance)`` of the best place of each item that ``text`` holds."""
-        found: dict[int, tuple[int, int]] = {}
+    def find(self, whole: str) -> list[tuple[int, int, int]]:
+        """``(item, end, distance)`` of the best place of each item that ``whole`` holds."""
+        text, found = normal(whole), {}
+        if self.short:
+            parts = {bare(normal(p)) for line in whole.splitlines() for p in (line, *SENTENCE_END.split(line))}
+            for part in parts & self.short.keys():
+                found |= dict.fromkeys(self.short[part], (0, text.find(part) + len(part)))
         tried: dict[int, int] = {}
-        for last, (size, places) in self.automaton.iter(text) if self.items else ():
+        for last, (size, places) in self.automaton.iter(text) if len(self.automaton) else ():
             for n, offset in places:
                 start, item, k = last + 1 - size - offset, self.items[n][1], self.budget[n]
                 if found.get(n, (1, 0))[0] == 0:
@@ -95,16 +114,15 @@ class Matcher:
         return [(n, end, distance) for n, (distance, end) in sorted(found.items())]
 
 
-def _blocks(items: DataFrame, item_col: str, text_col: str, min_chars: int,
-            block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The usable items, normalised, in lists of about ``block_chars`` characters."""
+def _blocks(items: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+    """The items that aren't empty, normalised, in lists of about ``block_chars`` characters."""
     kept = items.select(F.col(item_col).cast("bigint").alias("item"), F.col(text_col).alias("body")).filter(
-        F.length("body") >= min_chars)
+        F.length("body") > 0)
     total = kept.agg(F.sum(F.length("body"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_chars))
     for block in range(blocks):
         rows = kept.filter(F.pmod(F.xxhash64("item", "body"), F.lit(blocks)) == block).collect()
-        yield [(r.item, t) for r in rows if len(t := normal(r.body)) >= min_chars]
+        yield [(r.item, t) for r in rows if (t := normal(r.body))]
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -114,26 +132,27 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     Texts compare in lower case with single spaces; ``end`` counts in that
     form.  An item may differ by ``error_rate`` edits per character.  Items
-    under ``min_chars`` characters, which any text may hold by chance, and
-    null ones match nothing; equal items are found each.  Items go to the
+    under ``min_chars`` characters match exactly, as a whole line or sentence,
+    whose end marks don't count.  Empty and null ones match nothing; equal
+    items are found each.  Items go to the
     tasks in blocks of about ``block_chars`` characters, one pass over the
     documents each, so a large benchmark never has to fit in a task.
     """
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).filter(
         "_text is not null")
     schema = f"_id {dict(docs.dtypes)[id_col]}, item_id bigint, end bigint, distance int"
-    found = [texts.mapInArrow(_search(block, error_rate), schema)
-             for block in _blocks(items, item_col, item_text_col, min_chars, block_chars)]
+    found = [texts.mapInArrow(_search(block, error_rate, min_chars), schema)
+             for block in _blocks(items, item_col, item_text_col, block_chars)]
     return reduce(DataFrame.union, found).withColumnRenamed("_id", id_col)
 
 
-def _search(items: list[tuple[int, str]], error_rate: float):
+def _search(items: list[tuple[int, str]], error_rate: float, min_chars: int):
     def run(batches):
-        matcher = Matcher(items, error_rate)
+        matcher = Matcher(items, error_rate, min_chars)
         for batch in batches:
             rows, hits = [], []
             for at, text in enumerate(batch.column(1)):
-                for hit in matcher.find(normal(text.as_py())):
+                for hit in matcher.find(text.as_py()):
                     rows.append(at)
                     hits.append(hit)
             yield pa.RecordBatch.from_arrays([
@@ -151,10 +170,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text",
                       block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The rows of ``docs`` whose text holds no item, all columns as they are."""
     hits = free_name(docs, "_hits")
-    for block in _blocks(items, item_col, item_text_col, min_chars, block_chars):
+    for block in _blocks(items, item_col, item_text_col, block_chars):
         def start(block=block):
-            matcher = Matcher(block, error_rate)
-            return lambda texts: [[len(matcher.find(normal((t or b"").decode()))) for t in texts]]
+            matcher = Matcher(block, error_rate, min_chars)
+            return lambda texts: [[len(matcher.find((t or b"").decode())) for t in texts]]
         docs = map_texts(docs, text_col, {hits: "int"}, start, keep_text=True).filter(
             F.col(hits) == 0).drop(hits)
     return docs

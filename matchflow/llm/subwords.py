@@ -34,15 +34,16 @@ def byte_letters() -> dict[int, str]:
 class SubwordEncoder:
     """Encodes texts with the byte-level BPE tokenizer file at ``path``.
 
-    Gives the same ids as encoding each text whole; strings of special
-    tokens inside a text are ordinary text.  Between batches only the first
-    ``limit`` chunks met stay known.
+    Gives the same ids as encoding each text whole, also where it holds the
+    string of a special token.  Between batches only the first ``limit``
+    chunks met stay known.
     """
 
     def __init__(self, path: str, limit: int = 120_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = (re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.special = re.compile(f"({'|'.join(sorted(added, key=len, reverse=True)) or '(?!)'})")
         self.model = self.tokenizer.model
         self.limit = limit
         self.letters = str.maketrans(byte_letters())
@@ -94,9 +95,14 @@ class SubwordEncoder:
             self.pool = self.pool[:self.first[-1] + self.size[-1]]
         split = []
         for text in texts:
-            chunks = SAFE_SPACE.split(text) if SPACE_AFTER_SPACE.search(text) else text.split(" ")
-            chunks[0] = (chunks[0],)
-            split.append(chunks)
+            # What stands between special tokens is encoded like a text of its own.
+            pieces = self.special.split(text) if self.special.search(text) else [text]
+            found = []
+            for piece in pieces:
+                chunks = SAFE_SPACE.split(piece) if SPACE_AFTER_SPACE.search(piece) else piece.split(" ")
+                chunks[0] = (chunks[0],)
+                found += chunks
+            split.append(found)
         if not split:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
         codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(split)), np.int64)

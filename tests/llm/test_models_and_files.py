@@ -33,7 +33,6 @@ def documents(spark, rows, columns="doc_id bigint, text string"):
 
 def plain_ids():
     whole = Tokenizer.from_file(tokenizer_file())
-    whole.encode_special_tokens = True
     return lambda text: whole.encode(text or "", add_special_tokens=False).ids
 
 
@@ -45,6 +44,13 @@ def test_cached_encoding_equals_whole_texts():
         assert ids.tolist() == [i for t in ODD for i in plain(t)]
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>y z ", " <|endoftext|>  q\n<|endoftext", "a b <|endoftext|>"])
+def test_special_tokens_inside_texts_are_what_a_plain_call_gives(text):
+    ids, sizes = SubwordEncoder(tokenizer_file()).encode(["before it", text, "after it"])
+    got = np.split(ids, np.cumsum(sizes)[:-1])[1].tolist()
+    assert got == plain_ids()(text) and (50256 in got)
+
+
 def test_chunks_encoded_together_keep_their_ids():
     chunks = ["it's", "Über-größe", "a\nb", "x.\nY", "\n", "", "1,5%", "a\xa0b", "\xa0", "<|endoftext|>", "日本。", "e\u0301!", "\x1fq\x1f"] * 9
     encoder, plain = SubwordEncoder(tokenizer_file()), plain_ids()
