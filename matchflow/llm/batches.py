@@ -44,11 +44,13 @@ def map_texts(df: DataFrame, text: str, added: dict[str, str],
 
     ``start`` runs once per task and returns the function that turns a list
     of texts into one sequence per column of ``added`` (name to Spark type).
-    Other columns pass through as they are.  Batches are cut into slices of
+    Other columns pass through as they are, but for those with a name of
+    ``added``, which are replaced.  Batches are cut into slices of
     about ``slice_bytes`` of text, so that memory stays bounded; a single
     longer text is a slice of its own.
     """
-    kept = [f for f in df.schema.fields if keep_text or f.name != text]
+    replaced = {n.lower() for n in added}
+    kept = [f for f in df.schema.fields if f.name.lower() not in replaced and (keep_text or f.name != text)]
     fields = kept + [T.StructField(n, T._parse_datatype_string(t)) for n, t in added.items()]
     names, kept_names = [f.name for f in fields], [f.name for f in kept]
     types = [ARROW_TYPES[t] for t in added.values()]

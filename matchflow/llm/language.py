@@ -152,7 +152,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """``docs`` with the predicted language and its mean probability over all windows.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
-    text if the model knows no language.
+    text if the model knows no language.  Columns that already have these names
+    are replaced; repeated rows stay.  Equal probabilities go to the language
+    that comes first.
     """
     def start():
         if not model.languages:

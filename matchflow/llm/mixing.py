@@ -84,7 +84,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str], id_col:
 
     An id that repeats counts once.  Without labelled texts every domain is as likely for every text.
     """
-    known = labels.select(F.col(id_col).alias("_id"), F.col(domain_col).alias("_domain"))
+    known = labels.select(F.col(id_col).alias("_id"), F.col(domain_col).alias("_domain")).groupBy("_id").agg(
+        F.min("_domain").alias("_domain"))
     picked = None
     for name in domains:
         own = known.filter(F.col("_domain") == name).orderBy(F.xxhash64("_id"), "_id").limit(per_domain)

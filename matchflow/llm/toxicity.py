@@ -300,7 +300,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     model gives every text the share of toxic labels.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
+        F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).groupBy("_id").agg(
+        F.min("_label").alias("_label"))
     totals = {r._label: r["count"] for r in known.groupBy("_label").count().collect()}
     order = F.xxhash64("_id")
     picked = [known.filter(F.col("_label") == c).orderBy(order, "_id").limit(per_class) for c in (0, 1)]
@@ -314,7 +315,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
                    score_col: str = "score", keep_text: bool = False) -> DataFrame:
-    """``docs`` with ``score_col`` from 0 to 1; null texts count as empty."""
+    """``docs`` with ``score_col`` from 0 to 1; null texts count as empty.
+
+    A column that already has that name is replaced.
+    """
     return map_texts(docs, text_col, {score_col: "double"},
                      lambda: (lambda scorer: lambda texts: [scorer.scores(texts)])(Scorer(model)), keep_text)
 

@@ -245,3 +245,15 @@ def test_texts_outside_the_sample_train_the_language_model(spark):
 
 def test_crc_of_ids_is_what_zlib_gives(spark):
     assert spark.sql("select crc32(cast('12' as binary)) c").first().c == zlib.crc32(b"12")
+
+
+def test_clashing_columns_are_replaced_and_repeated_labels_count_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "bad words" if i % 2 else "good words", "old", "old") for i in range(12)],
+                                 "doc_id bigint, text string, score string, Lang_Pred string")
+    labels = spark.createDataFrame([(1, 1)] * 50 + [(i, i % 2) for i in range(12)], "doc_id bigint, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, known, share: seen.extend(known))
+    toxicity.fit_toxicity(docs, labels, per_class=4)
+    assert sorted(seen) == [0] * 4 + [1] * 4
+    named = language.identify_language(docs, language.train([], []))
+    assert named.columns == ["doc_id", "lang_pred", "score"] and {r.score for r in named.collect()} == {0.0}
