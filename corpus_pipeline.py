@@ -17,7 +17,7 @@ from matchflow.llm.token_files import read_token_files, write_token_files
 from matchflow.session import run_dir
 
 #: Token shares after mixing; every document is read at least once.
-TARGETS = {"clean": 0.88, "junk": 0.12}
+TARGETS = {"clean": 0.9, "junk": 0.1}
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
