@@ -9,18 +9,15 @@ variable ``TOKENIZER_DIR`` names, on every worker.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.llm import (decontaminate, language, line_dedup, mixing, multi_index, perspectives, simhash,
-                           spotsigs, toxicity)
+                           toxicity)
 from matchflow.llm.batches import read_table, remainder
 from matchflow.llm.language_model import fit_language_model, score_texts
-from matchflow.llm.ordering import in_id_order
 from matchflow.llm.token_files import read_token_files, write_token_files
 from matchflow.session import run_dir
 
@@ -54,56 +51,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def _signed_rows(batches, anchors):
-    """Fingerprints of each document, of its text with the last half replaced, and their likeness."""
-    signer, before = spotsigs.Signer(anchors), None
-
-    def row(first, second):
-        (doc_id, text, place, _, own), (_, following, _, _, other) = first, second
-        half = len(text) // 2
-        edited = text[:len(text) - half] + following[:half]
-        changed = signer.sign(edited.encode())
-        return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), spotsigs.as_text(own),
-                spotsigs.as_text(changed), spotsigs.likeness(own, changed), spotsigs.likeness(own, other))
-
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-
-    def made(rows):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
-
-    rows = []
-    for batch in batches:
-        for doc_id, text, place, copy in zip(*batch.columns, strict=True):
-            text = text.as_py() or ""
-            now = (doc_id.as_py(), text, place.as_py(), copy.as_py(), signer.sign(text.encode()))
-            # A range ends with a copy of the document after it, which only serves the last one.
-            if before is not None and before[2] == now[2] and not before[3]:
-                rows.append(row(before, now))
-            before = now
-            if len(rows) >= 500:
-                yield made(rows)
-                rows = []
-    if rows:
-        yield made(rows)
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each document's fingerprint survives an edit of its last half.
-
-    The half is replaced by the first half of the next document by id, so
-    ``near_edited`` shows what is left and ``near_next`` what is shared by
-    chance with another text.
-    """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    anchors = spotsigs.common_words(docs)
-    ordered = in_id_order(docs, "doc_id", ("text",), follower=True)
-    return ordered.select("doc_id", "text", "_range", "_copy").mapInArrow(
-        lambda batches: _signed_rows(batches, anchors), "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-                                                        "edited_fingerprint string, near_edited double, near_next double")
-
-
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and list them as read back from there."""
     folder = run_dir(spark, "token-files")

@@ -59,11 +59,18 @@ class Signer:
 
     def sign(self, text: bytes) -> np.ndarray:
         """The chains of ``text``; every text with a word has one."""
+        return self.chains(self.hashes(text))
+
+    def hashes(self, text: bytes) -> np.ndarray:
+        """A hash for each word of ``text``.  A text cut before a space may be read in parts."""
         self.words.start_batch()
         codes = self.words.lookup(split_text(text))
-        if not len(codes):
+        return self.words.rows[codes] if len(codes) else np.empty(0, np.uint64)
+
+    def chains(self, hashes: np.ndarray) -> np.ndarray:
+        """The sorted chains of a text with these hashes of its words."""
+        if not len(hashes):
             return np.empty(0, np.uint32)
-        hashes = self.words.rows[codes]
         anchor = (hashes & np.uint64(1)).astype(bool)
         # A text of hardly anything but common words has its content in them.
         if 4 * anchor.sum() > 3 * len(anchor):
