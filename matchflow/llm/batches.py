@@ -39,7 +39,7 @@ def remainder(id_col: str, modulus: int) -> Column:
 
 def map_texts(df: DataFrame, text: str, added: dict[str, str],
               start: Callable[[], Callable[[list[bytes | None]], Sequence[Sequence]]],
-              keep_text: bool = False, slice_bytes: int = 4 << 20) -> DataFrame:
+              keep_text: bool = False, slice_bytes: int = 2 << 20) -> DataFrame:
     """``df`` with columns computed from the UTF-8 bytes of ``text``, batch by batch.
 
     ``start`` runs once per task and returns the function that turns a list

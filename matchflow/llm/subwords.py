@@ -121,4 +121,4 @@ class SubwordEncoder:
 @lru_cache(maxsize=1)
 def loaded_encoder(path: str) -> SubwordEncoder:
     """The encoder for ``path`` that all tasks of a Python worker share, with the chunks it knows."""
-    return SubwordEncoder(path, limit=500_000)
+    return SubwordEncoder(path, limit=300_000)
