@@ -32,6 +32,7 @@ from matchflow import schemas
 from matchflow.functions.dates import ntz
 from matchflow.functions.records import ACCEPT, QUARANTINE, SKIP
 from matchflow.plans import ingest
+from matchflow.session import scratch, stage_table
 from matchflow.sources.fixtures import fixture_records
 from matchflow.sources.tables import is_missing, publish_snapshot, read_snapshot, table_dir
 
@@ -57,8 +58,10 @@ def _write_batch(root: str, season: int):
     tournament = ingest.live_tournament(season)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = fixture_records(batch).persist()
-        try:
+        with scratch(batch.sparkSession):
+            # Parsed once for the three outputs.  A cached table would hold each file split as one block of
+            # parsed text, which every output reads whole; the written one is read by column.
+            records = stage_table(fixture_records(batch), "stream-records")
             changes = ingest.accepted_rows(records, tournament)
             changes.write.mode("overwrite").parquet(
                 f"{table_dir(root, CHANGES)}/batch={batch_id}")
@@ -72,8 +75,6 @@ def _write_batch(root: str, season: int):
                 F.lit(ingest.LIVE_EVENT).alias("event"), "quarantined", "updated",
                 F.lit(1).alias("retrain"))
             audit.write.mode("overwrite").parquet(f"{table_dir(root, AUDIT)}{batch_id}")
-        finally:
-            records.unpersist()
 
     return write
 

@@ -137,6 +137,16 @@ def test_a_merge_stopped_at_any_step_is_run_again(spark, monkeypatch):
     assert [tables.current_version(spark, root, n) for n in ("live_matches", "stg_matches")] == versions
 
 
+def test_a_batch_is_written_not_held_in_memory(spark, monkeypatch):
+    root, held = run_dir(spark, "test-stream"), []
+    _land(spark, f"{root}/landing", builders.pages(spark, [(1, 2026, 1, T0, [record(fid=5), record(fid=6, drop=("goals",))])]), "a")
+    rows = ingest.quarantine_rows
+    monkeypatch.setattr(ingest, "quarantine_rows", lambda records: held.append(records.storageLevel.useMemory) or rows(records))
+    _run(live.stream_live_updates, spark, f"{root}/landing", root, f"{root}/_checkpoint")
+    assert held == [False] and live.streamed_quarantine(spark, root).count() == 1
+    assert not [name for name in os.listdir(os.path.dirname(root)) if name.startswith("stream-records-")]
+
+
 def test_stream_totals_survive_restart(spark):
     root = run_dir(spark, "test-totals")
     landing, checkpoint = f"{root}/landing", f"{root}/_checkpoint"
