@@ -153,10 +153,16 @@ def test_short_benchmark_items_are_whole_lines_or_sentences(spark):
 
 
 def test_a_long_dialogue_gives_rows_to_those_who_speak(spark):
+    # Turns made up for the test.
     turns = spark.createDataFrame([(1, i, f"guest{i // 2}", f"says {i}") for i in range(400)],
                                   "conv_id bigint, turn bigint, role string, text string")
     rows = rotate_perspectives(turns, part_turns=10).collect()
-    assert len(rows) == 200 and all(len(r["mask"]) == 2 for r in rows)
+    assert len(rows) == 200 * 40 and sum(len(r["mask"]) == 2 for r in rows) == 200 == sum(len(r["mask"]) > 0 for r in rows)
+    whole = {r.perspective: r for r in rotate_perspectives(turns).collect()}
+    assert len(whole) == 200 and all(r.n_turns == 400 and len(r["mask"]) == 2 for r in whole.values())
+    for guest in ("guest0", "guest117"):
+        own = sorted((r for r in rows if r.perspective == guest), key=lambda r: r.part)
+        assert "".join(r.text for r in own) == whole[guest].text
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
