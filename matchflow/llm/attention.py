@@ -26,6 +26,11 @@ def random_window(sequence, rng: np.random.Generator):
     return sequence[start:start + SPAN + 1]
 
 
+def all_windows(sequence) -> list:
+    """Windows in which each item but the first is predicted exactly once."""
+    return [sequence[at:at + SPAN + 1] for at in range(0, len(sequence) - 1, SPAN)]
+
+
 class AttentionModel:
     """One attention layer with relative position weights over ``ids`` vectors."""
 

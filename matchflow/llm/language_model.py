@@ -8,7 +8,7 @@ topic (mostly a language) in which their subwords are most at home.
 
 A sample gives the network and the topics a common start.  All texts then
 shape both: words are counted by the topic of their text, and tasks train the
-network on windows of each of their texts; their weights are averaged.
+network on every word of their texts; their weights are averaged.
 
 Words never counted share what counting discounts from their class, by their
 spelling.  So the probabilities of all words add up to 1 at most.
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.attention import WIDTH, AttentionModel, SequenceScorer, random_window, sum_rows
+from matchflow.llm.attention import WIDTH, AttentionModel, SequenceScorer, all_windows, sum_rows
 from matchflow.llm.batches import map_texts
 from matchflow.llm.subwords import SubwordEncoder, loaded_encoder
 from matchflow.llm.training import Adam
@@ -40,7 +40,7 @@ SINGLES = 64
 TOPICS = 8
 FREQUENT = 150_000
 SAMPLE_DOCS = 1500
-WORDS_PER_WINDOW = 512
+WINDOWS_PER_STEP = 256
 DISCOUNT = 0.75
 INFO = np.dtype([("count", "f8"), ("class", "i4"), ("spell", "f4"), ("x", "f4", (WIDTH,))])
 
@@ -197,15 +197,15 @@ def _trained(model: LanguageModel):
             spelled = [np.array([encoder.vocabulary]), *np.split(ids.astype(np.int64), np.cumsum(sizes)[:-1])]
             kinds = np.append(model.end_class, model.classes([w for w in number if w is not None], ids, sizes))
             order = rng.permutation(len(numbered))
-            for at in range(0, len(order), 32):
-                network.step(adam, [numbered[i] for i in order[at:at + 32]], spelled, kinds)
+            for at in range(0, len(order), WINDOWS_PER_STEP):
+                network.step(adam, [numbered[i] for i in order[at:at + WINDOWS_PER_STEP]], spelled, kinds)
             windows.clear()
 
         for batch in batches:
             for text in batch.column(0):
                 words = [None, *split_words(text.as_py()), None]
-                for _ in range(1 + len(words) // WORDS_PER_WINDOW if len(words) > 2 else 0):
-                    windows.append(random_window(words, rng))
+                for window in all_windows(words) if len(words) > 2 else ():
+                    windows.append(window)
                     read += 1
                     if len(windows) == 4096:
                         learn()
@@ -258,8 +258,8 @@ def fit_language_model(docs: DataFrame, tokenizer: str, text_col: str = "text",
                        sample_docs: int = SAMPLE_DOCS, frequent: int = FREQUENT) -> tuple[LanguageModel, DataFrame]:
     """The model and the table of all word counts of ``docs``.
 
-    Every word of every text is counted, and every text trains the network and
-    the topics.  Both start from ``sample_docs`` texts picked by a hash.
+    Every word of every text is counted, and trains the network and the
+    topics.  Both start from ``sample_docs`` texts picked by a hash.
     """
     documents = docs.count()
     share = min(1.0, (2 * sample_docs + 50) / max(1, documents))

@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchflow.llm.attention import BLOCK, CONTEXT, WIDTH, AttentionModel, SequenceScorer
-from matchflow.llm.language_model import DISCOUNT, fit_language_model
+from matchflow.llm.language_model import DISCOUNT, TOPICS, LanguageModel, _trained, fit_language_model
 from matchflow.llm.subwords import SubwordEncoder
 
 
@@ -46,3 +47,16 @@ def test_windows_score_like_plain_attention():
             wanted.append(logits[classes[start + at + 1]] - np.log(np.exp(logits).sum()))
         start += size
     assert SequenceScorer(model).score(vectors, classes, sizes) == pytest.approx(wanted, abs=1e-3)
+
+
+def test_every_word_trains_the_network(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = SubwordEncoder(path).vocabulary + 1
+    model = LanguageModel(path, 0, 0, 0, {}, np.zeros((TOPICS, ids), np.float32))
+    model.network, read = AttentionModel(ids, model.end_class + 1), []
+    monkeypatch.setattr(AttentionModel, "step", lambda self, adam, windows, spelled, kinds: read.extend(len(w) - 1 for w in windows))
+    sizes = [1, 31, 32, 33, 700, 0]
+    texts = pa.array([" ".join(f"w{i}" for i in range(n)).encode() for n in sizes], pa.binary())
+    assert len(list(_trained(model)([pa.RecordBatch.from_arrays([texts], ["text"])]))) == 1
+    # Each word and the end of each text with words is predicted once.
+    assert sum(read) == sum(n + 1 for n in sizes if n)
