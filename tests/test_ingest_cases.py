@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from matchflow.functions.dates import ISO_WITH_OFFSET, kickoff_utc
+from matchflow.functions.records import parse_fixture_records
 from matchflow.jobs.ingest import backfill, load_if_empty, run_live_update, run_season_reload
 from matchflow.plans import ingest, staging
 from matchflow.session import run_dir
@@ -158,3 +160,14 @@ def test_replay_classes(spark):
     got = {r.replay_class: r["count"] for r in
            ingest.replay_classes(df).groupBy("replay_class").count().collect()}
     assert got == {"quarantine": 1, "unreadable": 1, "accept": 1, "skip": 1}
+
+
+def test_the_load_rules_read_one_kickoff_time(spark):
+    rows = spark.createDataFrame([(record(fid=5),)], "record string")
+    parsed = parse_fixture_records(rows).select("disposition", "loadable", "date")
+    alone = rows.select(kickoff_utc(rows.record).alias("date"))
+
+    def patterns(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count(ISO_WITH_OFFSET)
+
+    assert patterns(parsed) == patterns(alone) > 0

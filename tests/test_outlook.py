@@ -9,6 +9,7 @@ import pytest
 
 from matchflow import schemas
 from matchflow.jobs import layers, outlook
+from matchflow.jobs.model import kickoff_features
 from matchflow.plans import ingest
 from matchflow.session import run_dir
 from matchflow.sources import tables
@@ -83,3 +84,19 @@ def test_a_model_is_fitted_only_when_asked_for(spark, monkeypatch):
         "A": (2, 6, 5, 2), "B": (2, 1, -2, 0), "C": (1, 1, 0, 1), "D": (1, 0, -3, 0), "E": (0, 0, 0, 1)}
     assert all(r.points <= r.expected_points <= r.points + 3 * r.remaining for r in got.values())
     assert 4 < sum(r.expected_points - r.points for r in got.values()) < 6
+
+
+def test_upcoming_fixtures_are_worked_out_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    root = run_dir(spark, "upcoming")
+    stored_season(spark, root)
+    upcoming = spark.createDataFrame([("907", DAY, "A", "C"), ("908", DAY, "E", "A")],
+                                     "fixture_id string, kickoff timestamp_ntz, home_team string, away_team string")
+    found = kickoff_features(tables.read_layer(spark, root, "stg_matches"), upcoming.mapInArrow(count, upcoming.schema))
+    assert len(found.collect()) == 2 and read.value == 2
