@@ -6,12 +6,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchflow import schemas
-from matchflow.jobs import layers, outlook
-from matchflow.jobs.model import kickoff_features
+from matchflow.jobs import inputs, layers, outlook
+from matchflow.jobs.model import kickoff_features, rows_to_test
 from matchflow.plans import ingest
-from matchflow.session import run_dir
+from matchflow.session import run_dir, stage_table
 from matchflow.sources import tables
 from tests import builders
 from tests.builders import record
@@ -100,3 +101,23 @@ def test_upcoming_fixtures_are_worked_out_once(spark):
                                      "fixture_id string, kickoff timestamp_ntz, home_team string, away_team string")
     found = kickoff_features(tables.read_layer(spark, root, "stg_matches"), upcoming.mapInArrow(count, upcoming.schema))
     assert len(found.collect()) == 2 and read.value == 2
+
+
+def test_the_outlook_parses_the_pages_once(spark, small_dir, monkeypatch):
+    read, landed = spark.sparkContext.accumulator(0), inputs.fixture_pages
+    pages = landed(spark, small_dir)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(inputs, "fixture_pages", lambda *args: landed(*args).mapInArrow(count, pages.schema))
+    assert outlook.tournament_outlook(spark, small_dir).count() > 0
+    assert read.value == pages.count()
+
+
+def test_test_rows_are_dealt_out_evenly(spark):
+    split = stage_table(spark.range(0, 4000, 1, 8).selectExpr("id AS seq", "if(id < 3500, 'train', 'test') AS split"), "split")
+    tasks = rows_to_test(split).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 500 and max(t["count"] for t in tasks) < 200
