@@ -21,6 +21,20 @@ def sum_rows(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(rows, np.cumsum(sizes) - sizes) / np.sqrt(sizes)[:, None].astype(np.float32)
 
 
+def take_ragged(pool: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes`` consecutive items of ``pool`` from each place in ``first``, in a row."""
+    ends = np.cumsum(sizes)
+    return pool[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the order that sorts ``keys``, and where each distinct one starts in it."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    return ranked[first], order, first
+
+
 def random_window(sequence, rng: np.random.Generator):
     start = int(rng.integers(max(1, len(sequence) - SPAN // 2)))
     return sequence[start:start + SPAN + 1]
@@ -47,9 +61,9 @@ class AttentionModel:
             "near": np.zeros(SPAN, np.float32), "hidden": np.zeros(d, np.float32),
             "out": made(d, classes), "bias": np.zeros(classes, np.float32)}
 
-    def train(self, sequences: list[np.ndarray], spelled: list[np.ndarray], word_class: np.ndarray,
-              steps: int = 1200, seed: int = 11) -> None:
-        """Gradient steps on random windows of word numbers; ``spelled`` has each word's subword ids."""
+    def train(self, sequences: list[np.ndarray], spelled: tuple[np.ndarray, np.ndarray, np.ndarray],
+              word_class: np.ndarray, steps: int = 1200, seed: int = 11) -> None:
+        """Gradient steps on random windows of word numbers; for ``spelled`` see ``step``."""
         sequences = [s for s in sequences if len(s) > 2]
         if not sequences:
             return
@@ -59,15 +73,20 @@ class AttentionModel:
             chosen = [sequences[c] for c in rng.integers(len(sequences), size=32)]
             self.step(adam, [random_window(s, rng) for s in chosen], spelled, word_class)
 
-    def step(self, adam: Adam, windows: list[np.ndarray], spelled: list[np.ndarray], word_class: np.ndarray) -> None:
-        """One gradient step on windows of up to ``SPAN + 1`` word numbers."""
-        words, known = np.zeros((len(windows), SPAN + 1), np.int64), np.zeros((len(windows), SPAN + 1), bool)
-        for i, piece in enumerate(windows):
-            words[i, :len(piece)], known[i, :len(piece)] = piece, True
-        used, at = np.unique(words[:, :-1], return_inverse=True)
-        ids = [spelled[w] for w in used]
-        adam.update(self._gradients(np.concatenate(ids), np.array([len(x) for x in ids]),
-                                    at.reshape(-1, SPAN), word_class[words[:, 1:]], known[:, 1:]))
+    def step(self, adam: Adam, windows: list[np.ndarray], spelled: tuple[np.ndarray, np.ndarray, np.ndarray],
+             word_class: np.ndarray) -> None:
+        """One gradient step on windows of up to ``SPAN + 1`` word numbers.
+
+        ``spelled`` holds the subword ids of all words, where those of each
+        word start, and how many it has.
+        """
+        known = np.arange(SPAN + 1) < np.array([len(w) for w in windows])[:, None]
+        words = np.zeros(known.shape, np.int64)
+        words[known] = np.concatenate(windows)
+        pool, first, sizes = spelled
+        used, order, start = group_keys(words[:, :-1].ravel())
+        ids = take_ragged(pool, first[used], sizes[used])
+        adam.update(self._gradients(ids, sizes[used], order, start, word_class[words[:, 1:]].ravel(), known[:, 1:].ravel()))
 
     def rows(self) -> np.ndarray:
         """All weights in a row, as a table of ``WIDTH`` columns filled up with zeros."""
@@ -80,39 +99,48 @@ class AttentionModel:
             self.weights[name] = flat[at:at + w.size].reshape(w.shape).copy()
             at += w.size
 
-    def _gradients(self, ids, sizes, at, target, known) -> dict[str, np.ndarray]:
-        w, scale = self.weights, np.float32(WIDTH**-0.5)
+    def _gradients(self, ids, sizes, order, start, target, known) -> dict[str, np.ndarray | tuple]:
+        """Gradients over windows of ``SPAN`` places; ``order`` and ``start`` group the places by word."""
+        w, d, scale = self.weights, WIDTH, np.float32(WIDTH**-0.5)
+        places = len(order)
+        at = np.empty(places, np.int64)
+        at[order] = np.repeat(np.arange(len(start)), np.diff(np.append(start, places)))
         away = np.arange(SPAN)[:, None] - np.arange(SPAN)
         x = sum_rows(w["ids"][ids], sizes)[at]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        score = q @ k.transpose(0, 2, 1) * scale + np.where(away >= 0, w["near"][away], np.float32(-1e4))
-        a = np.exp(score - score.max(2, keepdims=True))
+        parts = np.concatenate([w["query"] * scale, w["self"], w["key"], w["value"]], 1)
+        made = (x @ parts).reshape(-1, SPAN, 4 * d)
+        q, k, v = made[..., :d], made[..., 2 * d:3 * d], made[..., 3 * d:]
+        a = q @ k.transpose(0, 2, 1)
+        a += np.where(away >= 0, w["near"][away], np.float32(-1e4))
+        a -= a.max(2, keepdims=True)
+        np.exp(a, out=a)
         a /= a.sum(2, keepdims=True)
-        h = np.tanh(x @ w["self"] + a @ v + w["hidden"])
-        logits = h @ w["out"] + w["bias"]
-        d = np.exp(logits - logits.max(2, keepdims=True))
-        d /= d.sum(2, keepdims=True)
-        np.put_along_axis(d, target[..., None], np.take_along_axis(d, target[..., None], 2) - 1, 2)
-        d *= known[..., None] / np.float32(max(1, known.sum()))
-
-        def flat(m):
-            return m.reshape(-1, m.shape[-1])
-
-        g = {"out": flat(h).T @ flat(d), "bias": flat(d).sum(0)}
-        dh = (d @ w["out"].T) * (1 - h * h)
-        da = dh @ v.transpose(0, 2, 1)
-        ds = a * (da - (a * da).sum(2, keepdims=True))
-        g["hidden"], g["self"] = flat(dh).sum(0), flat(x).T @ flat(dh)
+        mixed = a @ v
+        h = np.tanh(made[..., d:2 * d] + mixed + w["hidden"]).reshape(-1, d)
+        # A row per class: sums over classes then run along whole rows.
+        g_out = w["out"].T @ h.T
+        g_out += w["bias"][:, None]
+        g_out -= g_out.max(0)
+        np.exp(g_out, out=g_out)
+        share = known / np.float32(max(1, known.sum()))
+        g_out *= share / g_out.sum(0)
+        g_out[target, np.arange(places)] -= share
+
+        g = {"out": (g_out @ h).T, "bias": g_out.sum(1)}
+        dh = (g_out.T @ w["out"].T) * (1 - h * h)
+        g["hidden"] = dh.sum(0)
+        dh = dh.reshape(-1, SPAN, d)
+        ds = dh @ v.transpose(0, 2, 1)
+        ds -= (dh * mixed).sum(2, keepdims=True)
+        ds *= a
         g["near"] = np.bincount(away[away >= 0], ds.sum(0)[away >= 0], SPAN).astype(np.float32)
-        dx = dh @ w["self"].T
-        for name, part in (("query", ds @ k * scale), ("key", ds.transpose(0, 2, 1) @ q * scale),
-                           ("value", a.transpose(0, 2, 1) @ dh)):
-            g[name] = flat(x).T @ flat(part)
-            dx += part @ w[name].T
-        d_words = np.zeros((len(sizes), WIDTH), np.float32)
-        np.add.at(d_words, at, dx)
-        g["ids"] = np.zeros_like(w["ids"])
-        np.add.at(g["ids"], ids, np.repeat(d_words / np.sqrt(sizes)[:, None].astype(np.float32), sizes, 0))
+        back = np.concatenate([ds @ k, dh, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh], 2).reshape(-1, 4 * d)
+        change = x.T @ back
+        g["query"], g["self"], g["key"], g["value"] = (change[:, i * d:(i + 1) * d] for i in range(4))
+        g["query"] = g["query"] * scale
+        dx = np.add.reduceat((back @ parts.T)[order], start) / np.sqrt(sizes)[:, None].astype(np.float32)
+        rows, order, start = group_keys(ids)
+        g["ids"] = rows, np.add.reduceat(np.repeat(dx, sizes, 0)[order], start)
         return g
 
 
@@ -155,10 +183,12 @@ class SequenceScorer:
             mixed /= a.sum(2, keepdims=True)
             mixed += made[:, CONTEXT:, d:2 * d]
             mixed += w["hidden"]
-            logits = np.tanh(mixed, out=mixed).reshape(-1, d) @ w["out"] + w["bias"]
+            # A row per class: sums over classes then run along whole rows.
+            logits = w["out"].T @ np.tanh(mixed, out=mixed).reshape(-1, d).T
+            logits += w["bias"][:, None]
             asked = start[part, None] + place[:, CONTEXT:] + 1
             real = (asked < ends[owner[part], None]).ravel()
             target = classes[np.minimum(asked, len(classes) - 1)].ravel()
-            chosen = logits[np.arange(len(logits)), target]
-            found.append((chosen - np.log(np.exp(logits, out=logits).sum(1)))[real])
+            chosen = logits[target, np.arange(len(target))]
+            found.append((chosen - np.log(np.exp(logits, out=logits).sum(0)))[real])
         return np.concatenate(found)

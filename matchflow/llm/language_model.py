@@ -33,7 +33,7 @@ from matchflow.llm.attention import WIDTH, AttentionModel, SequenceScorer, all_w
 from matchflow.llm.batches import map_texts
 from matchflow.llm.subwords import SubwordEncoder, loaded_encoder
 from matchflow.llm.training import Adam
-from matchflow.llm.words import WordTable
+from matchflow.llm.words import Codes, WordTable
 from matchflow.session import stage_table
 
 SINGLES = 64
@@ -100,9 +100,11 @@ def count_by_topic(docs: DataFrame, text_col: str, top: list[bytes], centres: np
         counts: list[Counter] = [Counter() for _ in range(TOPICS)]
         for batch in batches:
             for text in batch.column(0):
-                found = Counter(split_words(text.as_py()))
+                words = split_words(text.as_py())
+                found = Counter(words)
                 bag = np.sqrt(np.fromiter(map(found.__getitem__, top), float, len(top)))
-                counts[int((centres @ bag).argmax()) if len(centres) else 0].update(found)
+                # Counting the words again is faster than adding up the counts.
+                counts[int((centres @ bag).argmax()) if len(centres) else 0].update(words)
                 if sum(map(len, counts)) > 300_000:
                     yield rows()
                     counts = [Counter() for _ in range(TOPICS)]
@@ -156,6 +158,7 @@ class LanguageModel:
     novel: np.ndarray | None = None
     spelling: np.ndarray | None = None
     frequent: dict[bytes, int] | None = None
+    pieces: tuple[np.ndarray, np.ndarray] | None = None  # subword ids of the frequent words, and how many each has
 
     @property
     def end_class(self) -> int:
@@ -166,49 +169,85 @@ class LanguageModel:
         home = np.add.reduceat(self.topics[:, ids], np.cumsum(sizes) - sizes, axis=1).argmax(0)
         return np.array([self.singles.get(w, SINGLES + k) for w, k in zip(words, home.tolist(), strict=True)], np.int32)
 
-    def describe(self, encoder: SubwordEncoder):
-        """A function that gives ``INFO`` rows for new words."""
+    def info(self, counts: Iterable[int], classes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """``INFO`` rows of words with these subword ids."""
+        info, first = np.zeros(len(sizes), INFO), np.cumsum(sizes) - sizes
+        if len(sizes):
+            info["count"], info["class"] = counts, classes
+            info["spell"] = (np.add.reduceat(self.spelling[1][ids], first) - self.spelling[1][ids[first]]
+                             + self.spelling[0][ids[first]] + self.spelling[1][-1])
+            info["x"] = sum_rows(self.network.weights["ids"][ids], sizes)
+        return info
+
+    def word_table(self, encoder: SubwordEncoder) -> WordTable:
+        """``INFO`` rows by word, those of frequent words from the start."""
         def rows(words: list[bytes]) -> np.ndarray:
-            info = np.zeros(len(words), INFO)
-            for at in range(0, len(words), 8192):
-                part, out = words[at:at + 8192], info[at:at + 8192]
-                ids, sizes = encoder.chunk_ids([w.decode() for w in part])
-                out["count"] = [self.frequent.get(w, 0) for w in part]
-                out["class"] = self.classes(part, ids, sizes)
-                spelled = np.add.reduceat(self.spelling[1][ids], np.cumsum(sizes) - sizes)
-                first = ids[np.cumsum(sizes) - sizes]
-                out["spell"] = spelled - self.spelling[1][first] + self.spelling[0][first] + self.spelling[1][-1]
-                out["x"] = sum_rows(self.network.weights["ids"][ids], sizes)
-            return info
-        return rows
+            ids, sizes = encoder.chunk_ids([w.decode() for w in words])
+            return self.info([self.frequent.get(w, 0) for w in words], self.classes(words, ids, sizes), ids, sizes)
+
+        table = WordTable(rows, FREQUENT)
+        if self.frequent:
+            words = list(self.frequent)
+            table.start_with(words, self.info(list(self.frequent.values()), self.classes(words, *self.pieces), *self.pieces))
+        return table
+
+
+class SpelledWords:
+    """Numbers words and keeps the subword ids and class of each; 0 is the end of a text."""
+
+    def __init__(self, model: LanguageModel, encoder: SubwordEncoder, limit: int = FREQUENT) -> None:
+        self.model, self.encoder, self.limit = model, encoder, limit
+        self.codes = Codes()
+        self.codes[None] = 0
+        self.ids, self.sizes, self.kinds = np.array([encoder.vocabulary]), np.ones(1, np.int64), np.array([model.end_class])
+        if model.frequent:
+            self.codes.update(zip(model.frequent, range(1, len(model.frequent) + 1), strict=True))
+            self._add(list(model.frequent), *model.pieces)
+
+    def _add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
+        self.kinds = np.append(self.kinds, self.model.classes(words, ids, sizes))
+
+    def number(self, words: list[bytes]) -> np.ndarray:
+        """The words' numbers between two ends."""
+        return np.fromiter(map(self.codes.__getitem__, chain((None,), words, (None,))), np.int64, len(words) + 2)
+
+    def spelled(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Subword ids of all words numbered so far, where each word's start, and how many it has."""
+        if self.codes.new:
+            self._add(self.codes.new, *self.encoder.chunk_ids([w.decode() for w in self.codes.new]))
+            self.codes.new = []
+        return self.ids, np.cumsum(self.sizes) - self.sizes, self.sizes
+
+    def trim(self) -> None:
+        """Forget the latest words beyond ``limit``."""
+        self.codes.trim(self.limit)
+        self.sizes, self.kinds = self.sizes[:self.limit], self.kinds[:self.limit]
+        self.ids = self.ids[:self.sizes.sum()]
 
 
 def _trained(model: LanguageModel):
     """Per task: how its texts change the network's weights, times the number of windows read."""
     def run(batches):
-        encoder, network = loaded_encoder(model.tokenizer), model.network
+        words, network = SpelledWords(model, loaded_encoder(model.tokenizer)), model.network
         before, rng, adam = network.rows(), np.random.default_rng(11), Adam(network.weights, 0.002)
         windows, read = [], 0
 
         def learn():
-            number = {None: 0}
-            numbered = [np.array([number.setdefault(w, len(number)) for w in window]) for window in windows]
-            ids, sizes = encoder.chunk_ids([w.decode() for w in number if w is not None])
-            spelled = [np.array([encoder.vocabulary]), *np.split(ids.astype(np.int64), np.cumsum(sizes)[:-1])]
-            kinds = np.append(model.end_class, model.classes([w for w in number if w is not None], ids, sizes))
-            order = rng.permutation(len(numbered))
+            spelled, order = words.spelled(), rng.permutation(len(windows))
             for at in range(0, len(order), WINDOWS_PER_STEP):
-                network.step(adam, [numbered[i] for i in order[at:at + WINDOWS_PER_STEP]], spelled, kinds)
+                network.step(adam, [windows[i] for i in order[at:at + WINDOWS_PER_STEP]], spelled, words.kinds)
             windows.clear()
+            words.trim()
 
         for batch in batches:
             for text in batch.column(0):
-                words = [None, *split_words(text.as_py()), None]
-                for window in all_windows(words) if len(words) > 2 else ():
-                    windows.append(window)
-                    read += 1
-                    if len(windows) == 4096:
-                        learn()
+                found = split_words(text.as_py())
+                made = all_windows(words.number(found)) if found else []
+                windows += made
+                read += len(made)
+                if len(windows) >= 4096:
+                    learn()
         if windows:
             learn()
         change = network.rows() - before
@@ -290,15 +329,15 @@ def fit_language_model(docs: DataFrame, tokenizer: str, text_col: str = "text",
 
     encoder = SubwordEncoder(tokenizer)
     end = encoder.vocabulary
-    ids, sizes = encoder.chunk_ids([w.decode() for w in number])
-    spelled = [np.array([end]), *np.split(ids.astype(np.int64), np.cumsum(sizes)[:-1])] if number else []
     topics = find_topics(counted, tokenizer, end + 1)
     model = LanguageModel(tokenizer, total + documents, distinct + (documents > 0), documents,
-                          {w: i for i, w in enumerate(top)}, topics, frequent=table)
+                          {w: i for i, w in enumerate(top)}, topics, frequent=table,
+                          pieces=encoder.chunk_ids([w.decode() for w in table]))
     model.network = AttentionModel(end + 1, model.end_class + 1)
     if number:
-        kinds = np.append(model.end_class, model.classes(list(number), ids, sizes))
-        model.network.train(sequences, spelled, kinds)
+        words = SpelledWords(model, encoder)
+        sequences = [words.number(s) for s in split]
+        model.network.train(sequences, words.spelled(), words.kinds)
         train_on_all(model, docs.select(F.col(text_col).cast("binary")))
 
     shapes = np.zeros((4, end + 1 + SINGLES + TOPICS))
@@ -319,7 +358,7 @@ def _score(model: LanguageModel):
     """Sums over frequent words; the others with what their score needs besides their count."""
     def start():
         encoder, scorer = loaded_encoder(model.tokenizer), SequenceScorer(model.network)
-        words = WordTable(model.describe(encoder), FREQUENT)
+        words = model.word_table(encoder)
         end = model.network.weights["ids"][encoder.vocabulary]
         log_totals = np.log(model.totals)
         base_total = np.log10(model.train_tokens + 0.1 * (model.distinct + 1))

@@ -15,10 +15,19 @@ class Adam:
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
         self.square = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def update(self, gradients: dict[str, np.ndarray]) -> None:
+    def update(self, gradients: dict[str, np.ndarray | tuple[np.ndarray, np.ndarray]]) -> None:
+        """One step; a pair holds the numbers of the rows that have gradients, and these."""
         self.step += 1
         scale = self.rate * np.sqrt(1 - 0.999**self.step) / (1 - 0.9**self.step)
         for name, g in gradients.items():
+            if isinstance(g, tuple):
+                rows, own = g
+                mean, square = self.mean[name][rows], self.square[name][rows]
+                mean += np.float32(0.1) * (own - mean)
+                square += np.float32(0.001) * (own * own - square)
+                self.mean[name][rows], self.square[name][rows] = mean, square
+                self.weights[name][rows] -= (scale * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+                continue
             parts = self.weights[name], self.mean[name], self.square[name], g
             # Small blocks stay in the processor's cache.
             for at in range(0, len(g), self.BLOCK):

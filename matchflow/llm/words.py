@@ -61,6 +61,11 @@ class WordTable:
         self.rows: np.ndarray | None = None
         self.used = 0
 
+    def start_with(self, words: list, rows: np.ndarray) -> None:
+        """Fill an empty table with ``rows`` that are known already."""
+        self.codes.update(zip(words, range(len(words)), strict=True))
+        self.rows, self.used = rows, len(rows)
+
     def start_batch(self) -> None:
         self.codes.trim(self.limit)
         self.used = min(self.used, self.limit)

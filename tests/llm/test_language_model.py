@@ -60,3 +60,44 @@ def test_every_word_trains_the_network(monkeypatch):
     assert len(list(_trained(model)([pa.RecordBatch.from_arrays([texts], ["text"])]))) == 1
     # Each word and the end of each text with words is predicted once.
     assert sum(read) == sum(n + 1 for n in sizes if n)
+
+
+def test_tasks_encode_only_words_that_are_not_frequent(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = SubwordEncoder(path)
+    ids, frequent = encoder.vocabulary + 1, {b"known": 9, b"words": 5}
+    model = LanguageModel(path, 14, 2, 1, {}, np.zeros((TOPICS, ids), np.float32), frequent=frequent,
+                          pieces=encoder.chunk_ids(["known", "words"]))
+    model.network = AttentionModel(ids, model.end_class + 1)
+    encode, asked = SubwordEncoder.chunk_ids, []
+    monkeypatch.setattr(SubwordEncoder, "chunk_ids", lambda self, chunks: asked.extend(chunks) or encode(self, chunks))
+    texts = pa.array([b"known words known rare", b"words words"], pa.binary())
+    assert len(list(_trained(model)([pa.RecordBatch.from_arrays([texts], ["text"])]))) == 1
+    assert asked == ["rare"]
+
+
+def test_a_step_changes_weights_by_the_slope_of_the_loss():
+    rng = np.random.default_rng(3)
+    model, sizes = AttentionModel(40, 5), np.array([1, 2, 3, 1, 2])
+    pool, kinds = rng.integers(40, size=sizes.sum()), np.array([0, 1, 2, 3, 4])
+    spelled, window = (pool, np.cumsum(sizes) - sizes, sizes), rng.integers(5, size=BLOCK + 1)
+
+    class Kept:
+        def update(self, gradients):
+            self.found = gradients
+
+    def loss():
+        rows = model.weights["ids"]
+        vectors = np.array([rows[pool[a:a + n]].sum(0) / n**0.5 for a, n in zip(spelled[1], sizes, strict=True)], np.float32)
+        return -SequenceScorer(model).score(vectors[window], kinds[window], np.array([len(window)])).astype(float).mean()
+
+    model.step(kept := Kept(), [window], spelled, kinds)
+    rows, slopes = kept.found["ids"]
+    for name, at, slope in [("ids", (rows[0], 2), slopes[0, 2]), ("query", (1, 3), kept.found["query"][1, 3]),
+                            ("value", (4, 2), kept.found["value"][4, 2]), ("out", (3, 1), kept.found["out"][3, 1])]:
+        ends = []
+        for move in (0.02, -0.04):
+            model.weights[name][at] += np.float32(move)
+            ends.append(loss())
+        model.weights[name][at] += np.float32(0.02)
+        assert (ends[0] - ends[1]) / 0.04 == pytest.approx(slope, abs=2e-3)
