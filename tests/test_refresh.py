@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchflow import schemas
 from matchflow.jobs import layers
+from matchflow.plans import refresh
 from matchflow.plans.staging import conform_staging
 from matchflow.session import run_dir
 from matchflow.sources import tables
@@ -66,3 +67,30 @@ def test_an_id_of_both_sources_stops_the_refresh(spark):
     with pytest.raises(ValueError, match="not unique"):
         layers.refresh_layers(spark, root)
     assert tables.read_layer(spark, root, "stg_matches").filter(F.col("home_team") == "C").isEmpty()
+
+
+def test_a_refresh_with_missing_dates_and_teams_equals_a_full_rebuild(spark):
+    rng, history = random.Random(4), spark.createDataFrame([], schemas.STAGED_MATCHES)
+    rows = [(i, day if rng.random() < 0.8 else None, home if rng.random() < 0.8 else None, *rest)
+            for i, day, home, *rest in made_up_live(rng, range(1000, 1120))]
+    root, fresh = run_dir(spark, "refresh"), run_dir(spark, "rebuild")
+    layers.build_layers(spark, root, history.unionByName(conform_staging(live(spark, rows[:100]))))
+    tables.publish_snapshot(live(spark, rows[5:]), root, "live_matches")
+    layers.refresh_layers(spark, root)
+    layers.build_layers(spark, fresh, history.unionByName(conform_staging(live(spark, rows[5:]))))
+    for name in LAYERS:
+        assert rows_of(tables.read_layer(spark, root, name)) == rows_of(tables.read_layer(spark, fresh, name)), name
+
+
+def test_a_refresh_numbers_only_rows_picked_out_before_and_compares_one_mart(spark, monkeypatch):
+    rng, numbered, compared = random.Random(5), [], []
+    state, changes = refresh.feat.team_state, layers.feature_changes
+    history = spark.createDataFrame([], schemas.STAGED_MATCHES)
+    rows, root = made_up_live(rng, range(1000, 1100)), run_dir(spark, "refresh")
+    layers.build_layers(spark, root, history.unionByName(conform_staging(live(spark, rows))))
+    tables.publish_snapshot(live(spark, rows[1:]), root, "live_matches")
+    monkeypatch.setattr(refresh.feat, "team_state", lambda df, *more: numbered.append(df) or state(df, *more))
+    monkeypatch.setattr(layers, "feature_changes", lambda old, new: compared.append(old) or changes(old, new))
+    layers.refresh_layers(spark, root)
+    assert len(compared) == 1 and "elo_diff" in compared[0].columns and "home_form" in compared[0].columns
+    assert numbered and not any("/team_sides/" in f for f in numbered[0].inputFiles())
