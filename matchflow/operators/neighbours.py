fixture_history: shuffle records once, by fixture

Symptom: fixture_history shuffled every record five times and read every page's records twice from their JSON text.
Evidence: on 0.02 GB of pages it wrote 147 MB of shuffle data and read 214 MB; each comparison with a neighbouring row sorted all records into ranges and then shuffled them again for its window. A filter on parsed fields repeated the parsing.
Fix: parsed records are written first and filtered afterwards. If no fixture has over 100,000 records, one shuffle by fixture serves the choice of the latest record and both comparisons; otherwise a fixture still spreads over ranges as before.
Effect: at 1 GB of input CPU 1028 -> 543 s, shuffle 1.49 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.31 GB, longest task 71 -> 37 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 4340 -> 1977 s, shuffle 9.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.87 GB, longest task 171 -> 84 s, peak JVM execution memory of a task 537 -> 201 MB; with hot keys, at 1 GB of input CPU 976 -> 540 s, shuffle 1.49 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.31 GB, longest task 70 -> 34 s, peak JVM execution memory of a task 151 -> 84 MB.

@@ -4,7 +4,8 @@
 Here rows are range-partitioned on ``group + order``, so a group with
 millions of rows spreads over many tasks; a window inside each range finds
 all neighbours but those across its border, which come from a table with
-one row per range.
+one row per range.  Where every group is known to fit in a task, a window per
+group does, and rows that lie together by group already are not shuffled.
 """
 
 from __future__ import annotations
@@ -17,19 +18,27 @@ from pyspark.sql import functions as F
 from matchflow.session import stage_table
 
 
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """How many rows the largest group of ``df`` has."""
+    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
 def with_neighbour(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str],
-                   name: str, ahead: bool = False, partitions: int | None = None) -> DataFrame:
+                   name: str, ahead: bool = False, partitions: int | None = None, small_groups: bool = False) -> DataFrame:
     """Add ``name``: a struct of ``columns`` of the row before (``ahead``: after) in its group.
 
     It is null on a group's first (last) row.  Rows of a group must differ in
-    ``order_by``.  Groups compare null-safely.
+    ``order_by``.  Groups compare null-safely.  ``small_groups`` declares that
+    each group fits in one task.
     """
+    value, group = F.struct(*columns), F.struct(*partition_by)
+    pick, beyond = (F.min_by, F.lead) if ahead else (F.max_by, F.lag)
+    if small_groups:
+        return df.withColumn(name, beyond(value).over(Window.partitionBy(*partition_by).orderBy(*order_by)))
     keys = [*partition_by, *order_by]
     # Without an explicit count, adaptive execution sizes the range partitions.
     count = (partitions,) if partitions else ()
     ranged = stage_table(df.repartitionByRange(*count, *keys).withColumn("_part", F.spark_partition_id()), "neighbours")
-    value, group = F.struct(*columns), F.struct(*partition_by)
-    pick, beyond = (F.min_by, F.lead) if ahead else (F.max_by, F.lag)
     borders = ranged.groupBy("_part").agg(pick(F.struct(value.alias("value"), group.alias("group")), F.struct(*keys)).alias("border"))
     # One row per range partition.
     across = borders.select("_part", beyond("border").over(Window.orderBy("_part")).alias("_border"))

@@ -55,6 +55,29 @@ def test_versions_match_a_plain_loop(spark, partitions):
     assert set(got) == plain_history(records)
 
 
+@pytest.mark.parametrize("partitions", [None, 7])
+def test_versions_of_fixtures_with_many_records_match_a_plain_loop(spark, partitions):
+    records = made_up_records(6, 30, 900)
+    got = [tuple(r) for r in fixture_history(spark.createDataFrame(records, RECORDS), partitions, most=100).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == plain_history(records)
+
+
+def test_records_are_shuffled_once_by_fixture(spark):
+    found = fixture_history(spark.createDataFrame(made_up_records(7, 30, 300), RECORDS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(fixture_id" in plan
+
+
+def test_records_without_teams_goals_or_a_time(spark):
+    record = ("1", START, 1, 0, True, START, None, None, "FT", None, None)
+    records = [record, record, ("1", None, *record[2:]), ("1", START + dt.timedelta(hours=1), *record[2:-1], 0)]
+    wanted = [(None, START + dt.timedelta(hours=1), None, False), (START + dt.timedelta(hours=1), None, 0, True)]
+    for most in (0, 100):
+        got = fixture_history(spark.createDataFrame(records, RECORDS), most=most).orderBy("valid_from").collect()
+        assert [(r.valid_from, r.valid_to, r.away_goals, r.corrected) for r in got] == wanted
+
+
 def test_versions_leave_no_gap_and_one_is_open(spark):
     history = fixture_history(spark.createDataFrame(made_up_records(5, 10, 400), RECORDS), 5)
     per_fixture = {}
