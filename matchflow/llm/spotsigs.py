@@ -31,6 +31,8 @@ from matchflow.session import stage_table
 COMMON = 0.001
 CHAIN = 2
 STRETCH = 8
+# Stretches looked at in one go, which bounds the memory for a long text.
+WINDOWS = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,10 +85,14 @@ class Signer:
         stretch = max(1, min(STRETCH, len(anchor) // 2))
         starts, passed = anchor.copy(), np.append(0, np.cumsum(anchor))
         free = np.flatnonzero(passed[stretch:] == passed[:-stretch])
-        starts[free + np.lib.stride_tricks.sliding_window_view(mixed, stretch)[free].argmin(1)] = True
+        for at in range(0, len(free), WINDOWS):
+            part = free[at:at + WINDOWS]
+            starts[part + mixed[part[:, None] + np.arange(stretch)].argmin(1)] = True
         # Chains that would run past the end count only if nothing else does.
         whole = mixed[starts & (after + self.chain < len(content) - self.chain + 1)]
-        return np.unique(((whole if len(whole) else mixed[:1]) >> np.uint64(32)).astype(np.uint32))
+        found = np.sort(((whole if len(whole) else mixed[:1]) >> np.uint64(32)).astype(np.uint32))
+        # On arrays as short as these, np.unique takes three times as long.
+        return found[np.append(True, found[1:] != found[:-1])]
 
 
 def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
